@@ -383,3 +383,48 @@ union all select 'session_count', id from ({AUDIT_SESSION_COUNTS})
 union all select 'attacker_dates', id from ({AUDIT_ATTACKER_DATES})
 union all select 'session_dates', id from ({AUDIT_SESSION_DATES})
 union all select 'geolocation', id from ({AUDIT_GEOLOCATION})"""
+
+ATTACKER_PROFILES = f"""
+with s as (select attacker_id as id, count(*) as sessions, count(distinct target) as targets
+           from stored_sessions group by attacker_id),
+t as (select attacker_id as id, count(*) as attempts, count(distinct {fold('"user"')}) as users,
+        count(distinct {fold("password")}) as passwords, count(*) filter (where password is null) as key_attempts
+      from stored_attempts group by attacker_id)
+select a.id, a.ip, l.country as code, coalesce(s.sessions, 0) as sessions, coalesce(s.targets, 0) as targets,
+  coalesce(t.attempts, 0) as attempts, coalesce(t.users, 0) as users, coalesce(t.passwords, 0) as passwords,
+  coalesce(t.key_attempts, 0) as key_attempts
+from stored_attackers a left join geo_locations l on l.loc_id = a.loc_id
+  left join s on s.id = a.id left join t on t.id = a.id"""
+
+SENSOR_DAILY_ACTIVITY = """
+select target, cast(date as date) as day, count(*) as attempts, count(distinct attacker_id) as attackers,
+  count(distinct session_id) as sessions
+from stored_attempts where date is not null group by all"""
+
+CREDENTIAL_SPREAD = f"""
+select {fold('"user"')} as "user", {fold("password")} as password, count(*) as attempts,
+  count(distinct attacker_id) as attackers, count(distinct target) as targets
+from stored_attempts where password is not null group by 1, 2 having count(distinct attacker_id) >= 3"""
+
+SHARED_KEY_ATTACKERS = f"""
+with {KEYS}
+select fingerprint, arg_min(key_type, event_id) as key_type, count(*) as attempts,
+  count(distinct attacker_id) as attackers, count(distinct target) as targets,
+  min(date) as first_seen, max(date) as last_seen
+from keys where fingerprint is not null group by fingerprint"""
+
+NEW_ATTACKERS_DAILY = f"""
+with {ACCEPTED},
+firsts as (select attacker_id, min(cast(date as date)) as first_day from accepted group by attacker_id)
+select cast(a.date as date) as day, count(distinct a.attacker_id) as active,
+  count(distinct case when f.first_day = cast(a.date as date)
+                       and a.attacker_id not in (select id from stored_attackers) then a.attacker_id end) as new,
+  count(*) as attempts
+from accepted a join firsts f using (attacker_id) group by 1"""
+
+SESSION_LENGTH_PROFILE = f"""
+with s as ({BUILD_SESSIONS})
+select target, count(*) as sessions, avg(n_attempts) as mean_attempts, max(n_attempts) as max_attempts,
+  avg(epoch(last_attempt) - epoch(first_attempt)) as mean_seconds,
+  cast(max(epoch(last_attempt) - epoch(first_attempt)) as bigint) as max_seconds
+from s group by target"""
