@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trapline.functions import epoch_to_ts, fold, ip_to_id, is_canonical_ipv4
-from trapline.operators.common import broadcast_if_small
 from trapline.operators.scan import running_last_value
 
 PASSWORD, PUBKEY = 2, 3
@@ -61,7 +60,7 @@ def _rule_sides(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_sensor = distinct.filter(F.col("sensor") != ALL_SENSORS).select(
         F.col("sensor").alias("_rule_sensor"), F.col("user").alias("_rule_user")
     )
-    return broadcast_if_small(everywhere), broadcast_if_small(per_sensor)
+    return everywhere, per_sensor
 
 
 def filter_blacklist(events: DataFrame, rules: DataFrame, on: str = "peer") -> DataFrame:
@@ -69,8 +68,9 @@ def filter_blacklist(events: DataFrame, rules: DataFrame, on: str = "peer") -> D
 
     Matching is exact (case, spaces and accents matter) against the
     certificate name (``on="peer"``, NULL read as ``unknown``) or the announced
-    name (``on="sensor"``). Both rule sides are anti joins; the rule table is
-    broadcast after a size check, so the feed is never shuffled for it.
+    name (``on="sensor"``). Both rule sides are anti joins; a small rule table
+    is broadcast by Spark's size-based join selection, so the feed is not
+    shuffled for it.
     """
     everywhere, per_sensor = _rule_sides(rules)
     who = F.coalesce(F.col(on), F.lit(UNKNOWN)) if on == "peer" else F.col(on)
@@ -171,7 +171,7 @@ def normalize_events(feed: DataFrame) -> DataFrame:
 def accepted_attempts(feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Accepted attempts, one per record, normalised (not yet deduplicated across copies).
 
-    Validation is narrow (the rule table is broadcast), so callers choose where
+    Validation is narrow when the rule table is broadcast, so callers choose where
     the single shuffle that removes replayed copies happens.
     """
     valid = validate_events(feed, rules, dedupe=False)

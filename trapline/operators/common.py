@@ -7,20 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Reference tables (rules, country names, sensor lists) are broadcast only
-# when a count proves them small; otherwise the join stays a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else return it as is.
-
-    Meant for tables read straight from storage (a cheap count); derived
-    tables are left to adaptive execution, which measures them at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+# Joins never force a broadcast. Spark broadcasts a side only when its size,
+# from file statistics at planning time or from the finished shuffle under
+# adaptive execution, is below spark.sql.autoBroadcastJoinThreshold; above it
+# the join stays a shuffle join. Small reference tables (rules, country
+# names) are therefore broadcast, and a large one cannot exhaust memory.
 
 
 def top_k(df: DataFrame, value: str, keys: Sequence[str], k: int) -> DataFrame:

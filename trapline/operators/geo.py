@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapline.operators.common import broadcast_if_small
 
 DEFAULT_LOCATION = 1
 
@@ -73,6 +72,6 @@ def attacker_places(attackers: DataFrame, locations: DataFrame, countries: DataF
     places = locations.select("loc_id", F.col("country").alias("code"), "latitude", "longitude", "city")
     joined = attackers.join(places, "loc_id")
     if countries is not None:
-        names = broadcast_if_small(countries.select(F.col("code"), F.col("country")))
+        names = countries.select(F.col("code"), F.col("country"))
         joined = joined.join(names, "code")
     return joined

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapline.functions import fold, utc_hour, utc_weekday
-from trapline.operators.common import broadcast_if_small, scale_to_max, top_k, top_k_by
+from trapline.operators.common import scale_to_max, top_k, top_k_by
 
 DAY = 86400
 RECENT_DAYS = 200
@@ -129,7 +129,7 @@ def _with_places(counts: DataFrame, locations: DataFrame, countries: DataFrame |
     places = locations.select("loc_id", F.col("country").alias("code"), "latitude", "longitude", "city")
     joined = counts.join(places, "loc_id")
     if countries is not None:
-        joined = joined.join(broadcast_if_small(countries.select("code", F.col("country"))), "code")
+        joined = joined.join(countries.select("code", F.col("country")), "code")
     return joined
 
 
