@@ -428,3 +428,25 @@ select target, count(*) as sessions, avg(n_attempts) as mean_attempts, max(n_att
   avg(epoch(last_attempt) - epoch(first_attempt)) as mean_seconds,
   cast(max(epoch(last_attempt) - epoch(first_attempt)) as bigint) as max_seconds
 from s group by target"""
+
+INGEST_BATCH = BUILD_ATTEMPTS
+STREAM_INGEST = BUILD_ATTEMPTS
+
+STREAM_ATTACKERS = f"""
+with {ACCEPTED}
+select attacker_id, min(date) as first_seen, max(date) as last_seen, count(*) as n_attempts
+from accepted group by attacker_id"""
+
+STREAM_SENSOR_LIVENESS = f"""
+with {ACCEPTED}
+select target, max(date) as last_attempt, count(*) as n_attempts from accepted group by target"""
+
+STREAM_SESSION_LABELS = f"select event_id, attacker_id, target, session_id from ({SESSIONIZE_ARRIVAL})"
+
+STREAM_ENRICH = f"""
+with {ACCEPTED}, ids as (select distinct attacker_id from accepted),
+loc as ({_geolocate("ids", "attacker_id")})
+select a.event_id, a.attacker_id, l.loc_id from accepted a join loc l using (attacker_id)"""
+
+STREAM_SESSIONS = f"select attacker_id, target, first_attempt, last_attempt, n_attempts from ({BUILD_SESSIONS})"
+
