@@ -450,3 +450,7 @@ select a.event_id, a.attacker_id, l.loc_id from accepted a join loc l using (att
 
 STREAM_SESSIONS = f"select attacker_id, target, first_attempt, last_attempt, n_attempts from ({BUILD_SESSIONS})"
 
+
+LOAD_COUNTRIES = """
+select code, country from country_names
+union all select 'O1', 'Other Country' where not exists (select 1 from country_names where code = 'O1')"""
