@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trapline.operators import audit
 from trapline.operators import reports as r
 from trapline.plans.settings import ALIVE_DAYS, RECENT_DAYS, REPORT_AS_OF, TOP_COUNTRIES, TOP_CREDENTIALS, TOP_MARKERS
-from trapline.plans.workspace import ensure_checkpoint_dir, fresh_folder
+from trapline.plans.workspace import fresh_folder
 from trapline.sources import geo_csv, snapshots
 from trapline.sources.tables import read_table
 
@@ -165,12 +165,10 @@ def report_documents(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF)
 def generate_reports(spark: SparkSession, root: str) -> DataFrame:
     """Export every report document into a fresh folder (``report=<name>/target=<sensor>``).
 
-    Returns ``(report, target, n_rows)`` of the exported documents. The
-    documents are checkpointed once, so the export and the summary read the
-    same computed reports.
+    Returns ``(report, target, n_rows)`` of the exported documents, read back
+    from what was written: the reports are computed once, by the export.
     """
-    ensure_checkpoint_dir(spark)
-    docs = report_documents(spark, root).checkpoint()
     out = fresh_folder(spark, "reports")
-    docs.select("report", "target", "doc").write.partitionBy("report", "target").text(out)
-    return docs.select("report", "target", "n_rows")
+    report_documents(spark, root).select("report", "target", "doc").write.partitionBy("report", "target").text(out)
+    written = spark.read.text(out)
+    return written.select("report", "target", F.json_array_length("value").cast("long").alias("n_rows"))
