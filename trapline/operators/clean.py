@@ -32,8 +32,13 @@ WIDTHS = {"user": 64, "password": 64, "client": 128, "key_type": 16, "fingerprin
 
 
 def dedupe_records(feed: DataFrame) -> DataFrame:
-    """One row per record: replayed deliveries repeat a row exactly, event_id included."""
-    return feed.dropDuplicates(["event_id"])
+    """One row per record: replayed deliveries repeat a row exactly, event_id included.
+
+    ``distinct`` rather than ``dropDuplicates``: copies are identical in every
+    column, and ``distinct`` stays a deterministic hash aggregate, so Spark
+    can reuse its shuffle wherever the result is read more than once.
+    """
+    return feed.distinct()
 
 
 def sender(df: DataFrame) -> F.Column:

@@ -19,7 +19,7 @@ def _feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def accepted(spark: SparkSession, root: str) -> DataFrame:
     """Accepted attempts, one row per event id, normalised."""
     feed, rules = _feed(spark, root)
-    return clean.accepted_attempts(feed, rules).dropDuplicates(["event_id"])
+    return clean.dedupe_records(clean.accepted_attempts(feed, rules))
 
 
 def accepted_by_second(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,7 @@ def accepted_by_second(spark: SparkSession, root: str) -> DataFrame:
     """
     feed, rules = _feed(spark, root)
     acc = clean.accepted_attempts(feed, rules)
-    return acc.repartition("attacker_id", "target", "time").dropDuplicates(["attacker_id", "target", "time", "event_id"])
+    return acc.repartition("attacker_id", "target", "time").distinct()
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ def accepted_records(feed: DataFrame, rules: DataFrame) -> tuple[DataFrame, Data
     """
     validated = clean.validate_events(feed, rules, dedupe=False)
     acc = clean.normalize(validated.filter(F.col("reject_reason").isNull()).drop("reject_reason"))
-    acc = acc.repartition("attacker_id", "target", "time").dropDuplicates(["attacker_id", "target", "time", "event_id"])
+    acc = acc.repartition("attacker_id", "target", "time").distinct()
     return clean.dedupe_records(validated), acc
 
 
