@@ -22,15 +22,19 @@ def accepted(spark: SparkSession, root: str) -> DataFrame:
     return clean.dedupe_records(clean.accepted_attempts(feed, rules))
 
 
-def accepted_by_second(spark: SparkSession, root: str) -> DataFrame:
+ATTEMPT_FIELDS = ["event_id", "attacker_id", "target", "time", "date", "msg_type", "user", "password", "client", "success"]
+POINT_FIELDS = ["event_id", "attacker_id", "target", "time", "date"]
+
+
+def accepted_by_second(spark: SparkSession, root: str, fields: list[str] = POINT_FIELDS) -> DataFrame:
     """Accepted attempts hash-partitioned by ``(attacker_id, target, time)``, one row per event id.
 
-    Replayed copies are identical rows, so they meet in the same partition;
-    removing them, reducing attempts to session points and joining session
-    labels back all reuse this one shuffle of the feed.
+    Only ``fields`` travel through the shuffle. Replayed copies are identical
+    rows, so they meet in the same partition; removing them, reducing to
+    session points and joining session labels back all reuse this partitioning.
     """
     feed, rules = _feed(spark, root)
-    acc = clean.accepted_attempts(feed, rules)
+    acc = clean.accepted_attempts(feed, rules).select(*fields)
     return acc.repartition("attacker_id", "target", "time").distinct()
 
 
@@ -40,8 +44,9 @@ class Sessionized:
     points: DataFrame  # labelled (attacker_id, target, time) points
 
 
-def sessionized(spark: SparkSession, root: str, gap: int = SESSION_GAP) -> Sessionized:
-    acc = accepted_by_second(spark, root)
+def sessionized(spark: SparkSession, root: str, gap: int = SESSION_GAP, fields: list[str] = POINT_FIELDS) -> Sessionized:
+    """Accepted attempts (``fields`` only) with event-time session ids."""
+    acc = accepted_by_second(spark, root, fields)
     points = sessions.label_points(sessions.session_points(acc), gap)
     labels = points.select(*sessions.SESSION_KEYS, "time", "session_id")
     return Sessionized(attempts=acc.join(labels, sessions.SESSION_KEYS + ["time"]), points=points)
@@ -123,7 +128,7 @@ def build_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_attempts(spark: SparkSession, root: str) -> DataFrame:
-    return entities.build_attempts(sessionized(spark, root).attempts)
+    return entities.build_attempts(sessionized(spark, root, fields=ATTEMPT_FIELDS).attempts)
 
 
 def latest_session(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,13 @@ from trapline.sources import snapshots
 from trapline.sources.tables import read_table
 
 
+# Columns of accepted records that ingest needs: attempt fields and key fields.
+ACCEPTED_FIELDS = [
+    "event_id", "attacker_id", "target", "time", "date", "msg_type", "user", "password", "client", "success",
+    "key_type", "key_bits", "key_data", "fingerprint",
+]
+
+
 def accepted_records(feed: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validated records (one per event id) and the accepted ones, normalised.
 
@@ -22,7 +29,7 @@ def accepted_records(feed: DataFrame, rules: DataFrame) -> tuple[DataFrame, Data
     session labels back all reuse that partitioning.
     """
     validated = clean.validate_events(feed, rules, dedupe=False)
-    acc = clean.normalize(validated.filter(F.col("reject_reason").isNull()).drop("reject_reason"))
+    acc = clean.normalize(validated.filter(F.col("reject_reason").isNull()).drop("reject_reason")).select(*ACCEPTED_FIELDS)
     acc = acc.repartition("attacker_id", "target", "time").distinct()
     return clean.dedupe_records(validated), acc
 
