@@ -29,6 +29,9 @@ def _raw_csv(spark: SparkSession, path: str, columns: int) -> DataFrame:
         .option("encoding", "ISO-8859-1")
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        # An unquoted empty field is NULL, a quoted one ("") an empty string.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
 
@@ -52,11 +55,11 @@ def load_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_locations(spark: SparkSession, path: str) -> DataFrame:
-    """Locations: text kept exactly (empty stays empty, ``NA`` stays ``NA``), empty codes become NULL."""
+    """Locations: text kept exactly (``""`` stays empty, ``NA`` stays ``NA``), empty codes become NULL."""
     data = _data_lines(_raw_csv(spark, path, 9), path)
 
     def text(i: int) -> F.Column:
-        return F.coalesce(F.col(f"_c{i}"), F.lit(""))
+        return F.col(f"_c{i}")
 
     return data.select(
         F.col("_c0").try_cast("long").alias("loc_id"),
