@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 TRAINING_DOCS = 3000
 # Log-likelihood that a span in another language must gain before the path changes to it.
 SWITCH_PENALTY = 20.0
+# Texts whose languages are so mixed, or so hard to tell, that none reaches this score are of no use.
+LEAST_SCORE = 0.35
 # A language uses a script if this share of its training words does.
 SCRIPT_SHARE = 0.01
 WRONG_SCRIPT = -30.0
@@ -251,6 +253,18 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
         run, f"doc_id long, lang_pred string, score double, spans {SPANS}")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
+    """The documents whose language is known, with all their columns; ``und`` and scores below ``least`` go."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = label_texts(batch["text"], shared.value, SWITCH_PENALTY)
+            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least for lang, score, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out() -> Column:
     """One document in five, by its id: never used for training."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -145,6 +145,14 @@ def split_words(data: np.ndarray, text_starts: np.ndarray, classes: np.ndarray)
     return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
 
+def word_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of single words, as ``Words.hashes`` gives them; the words are taken as they are."""
+    encoded = [w.encode() for w in words]
+    ends = np.cumsum([len(w) for w in encoded], dtype=np.int64)
+    starts = ends - np.array([len(w) for w in encoded], dtype=np.int64)
+    return RangeHashes(np.frombuffer(b"".join(encoded), np.uint8)).of(starts, ends)
+
+
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each word on; the last ``size - 1`` positions have none."""
     n = len(hashes) - size + 1
