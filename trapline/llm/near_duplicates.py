@@ -136,7 +136,10 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-COMPARED = "doc_id long, pivot long, linked boolean, size long, differences long, indexed long, rarest array<long>"
+# Bits that summarise a text's differences, so that most pairs are ruled out without reading them.
+SIGNATURE_BITS = 512
+COMPARED = ("doc_id long, pivot long, linked boolean, size long, differences long, indexed long, rarest array<long>, "
+            "signature array<long>")
 
 
 def _rows(column: pa.Array) -> list[np.ndarray]:
@@ -158,18 +161,18 @@ def compare_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     _compare(a, p, more)
                     for a, p, more in zip(_rows(part["own"]), _rows(part["other"]), part["more"].to_pylist())
                 ]
-                linked, size, differences, indexed, rarest = zip(*out)
+                linked, size, differences, indexed, rarest, signature = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["pivot"], pa.array(linked), pa.array(size, pa.int64()),
-                     pa.array(differences, pa.int64()), pa.array(indexed, pa.int64()), _lists(list(rarest))],
-                    ["doc_id", "pivot", "linked", "size", "differences", "indexed", "rarest"],
+                     pa.array(differences, pa.int64()), pa.array(indexed, pa.int64()), _lists(list(rarest)), _lists(list(signature))],
+                    ["doc_id", "pivot", "linked", "size", "differences", "indexed", "rarest", "signature"],
                 )
 
     joined = pairs.join(own, "doc_id").join(other, "pivot")
     return joined.select("doc_id", "pivot", "more", "own", "other").mapInArrow(run, COMPARED)
 
 
-def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int, int, int, np.ndarray]:
+def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int, int, int, np.ndarray, np.ndarray]:
     """Link decision, and how far a text's differences from the pivot must be indexed.
 
     Let d count the differences of a text, n its shingles and p those of the pivot.
@@ -182,7 +185,7 @@ def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int,
     linked = 100 * common >= 75 * (len(own) + len(pivot) - common)
     differences = len(own) + len(pivot) - 2 * common
     if not more or not differences:
-        return linked, len(own), differences, 0, own[:0]
+        return linked, len(own), differences, 0, own[:0], own[:0]
     beside_unlinked = max(1, int(np.floor((differences + (len(pivot) - len(own)) / 7) / 2)) + 1)
     indexed = max(0, differences - beside_unlinked + 1)
     kept = indexed
@@ -191,19 +194,26 @@ def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int,
         kept = max(indexed, differences - beside_any + 1)
     # Added shingles are rarer than missing ones, so they come first; ~ keeps the two apart.
     order = np.concatenate([np.setdiff1d(own, pivot, assume_unique=True), ~np.setdiff1d(pivot, own, assume_unique=True)])
-    return linked, len(own), differences, indexed, order[:kept]
+    bits = np.zeros(SIGNATURE_BITS, np.uint8)
+    bits[order % np.uint64(SIGNATURE_BITS)] = 1
+    return linked, len(own), differences, indexed, order[:kept], np.packbits(bits).view(np.uint64)
 
 
 def difference_pairs(compared: DataFrame) -> DataFrame:
     """``(doc_id, pivot, more)``: pairs that no pivot settles, since they share enough differences from one."""
-    rows = compared.select("pivot", "doc_id", "linked", "size", "differences", "indexed", F.posexplode("rarest"))
-    a = rows.filter("not linked").select("pivot", "col", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "size", "differences", "pos")])
-    b = rows.filter("pos < indexed").select("pivot", "col", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "differences", "pos")])
+    carried = ["doc_id", "size", "differences", "signature"]
+    rows = compared.select("pivot", *carried, "linked", "indexed", F.posexplode("rarest"))
+    a = rows.filter("not linked").select("pivot", "col", *[F.col(c).alias(f"{c}_a") for c in [*carried, "pos"]])
+    b = rows.filter("pos < indexed").select("pivot", "col", *[F.col(c).alias(f"{c}_b") for c in [*carried, "pos"]])
     # At their first common difference, enough must be left in both to reach the number required.
     left = F.least(F.col("differences_a") - F.col("pos_a"), F.col("differences_b") - F.col("pos_b"))
     needed = (F.col("differences_a") + F.col("differences_b") - (F.col("size_a") + F.col("size_b")) / 7) / 2
+    # Common differences set common bits; where several share a bit, the surplus of either side bounds them.
+    words = range(SIGNATURE_BITS // 64)
+    common = sum(F.bit_count(F.get("signature_a", F.lit(i)).bitwiseAND(F.get("signature_b", F.lit(i)))) for i in words)
+    surplus = [F.col(f"differences_{x}") - sum(F.bit_count(F.get(f"signature_{x}", F.lit(i))) for i in words) for x in "ab"]
     found = a.join(b, ["pivot", "col"]).filter(
-        (F.col("doc_id_a") != F.col("doc_id_b")) & (left >= needed - 1e-6)
+        (F.col("doc_id_a") != F.col("doc_id_b")) & (left >= needed - 1e-6) & (common + F.least(*surplus) >= needed - 1e-6)
         & (4 * F.col("size_a") >= 3 * F.col("size_b")) & (4 * F.col("size_b") >= 3 * F.col("size_a"))
     )
     return found.select(
