@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,27 +244,29 @@ def score_documents(docs: DataFrame, training: Column, pieces: Pieces, frequent_
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, known, base, score = shared.value
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start, stop, data, offsets in text_slices(batch["text"]):
                 found = split_words(data, offsets, NON_SPACE)
                 hashes, owner, n = found.hashes(), found.owners(), stop - start
                 at = index.find(hashes)
                 here = at >= 0
-                per_text = [np.bincount(owner[here], v[at[here]], minlength=n) for v in (known, base, score)]
+                per_text = [np.bincount(owner[here], v[at[here]], minlength=n).astype(float) for v in (known, base, score)]
                 rare = hashes[~here]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~here], minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(start, n), pa.array(found.counts.astype(np.int64)), pa.array(per_text[0].astype(np.int64)),
+                    [pa.array(np.arange(row, row + n)), batch["doc_id"].slice(start, n), pa.array(found.counts.astype(np.int64)), pa.array(per_text[0].astype(np.int64)),
                      pa.array(per_text[1]), pa.array(per_text[2]), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare.view(np.int64)))],
-                    ["doc_id", "words", "known", "base", "score", "rare"])
+                    ["row", "doc_id", "words", "known", "base", "score", "rare"])
+                row += n
 
     partly = written(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, words long, known long, base double, score double, rare array<long>"), "frequent-word-scores")
-    rest = partly.select("doc_id", F.explode("rare").alias("hash")).join(scored.select("hash", "n", "base", "score"), "hash")
-    rest = rest.groupBy("doc_id").agg(
+        run, "row long, doc_id long, words long, known long, base double, score double, rare array<long>"), "frequent-word-scores")
+    rest = partly.select("row", F.explode("rare").alias("hash")).join(scored.select("hash", "n", "base", "score"), "hash")
+    rest = rest.groupBy("row").agg(
         F.count_if(F.col("n") > 0).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
     nought = F.lit(0)
-    return partly.join(rest, "doc_id", "left").select(
+    return partly.join(rest, "row", "left").select(
         "doc_id", (F.col("words") + 1).alias("n_tokens"),
         (F.col("known") + F.coalesce("rare_known", nought) + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -104,12 +104,13 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each text and an edited copy, whose second half comes from the start of the next document.
 
     Returns ``(doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next)``. A null text counts as empty. Other columns are ignored.
+    near_edited, near_next)``. A null text counts as empty. A repeated id is followed by
+    its next copy; a null id gets no next document. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     own = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("tree", tree(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
+    edited = F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce("next_text", F.lit("")), half))
     pairs = with_next(own, "doc_id", ["text", "tree"]).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), "tree", "next_tree", edited.alias("edited"))
     trees = pairs.withColumn("edited_tree", tree(F.col("edited")))
