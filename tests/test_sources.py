@@ -43,6 +43,25 @@ def test_blocks_csv_fails_on_a_third_non_data_line(spark):
     assert [tuple(r) for r in geo_csv.load_blocks(spark, ok).collect()] == [(1, 2, 3), (1, 2, 3)]
 
 
+def test_csv_parts_may_each_have_a_preamble_and_doubled_quotes(spark):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    for part in (1, 2):
+        _write(folder, f"part{part}.csv", ["Copyright", "locId,country", f'{part},"FR","","He said ""hi""",,1.5,2.5,,'])
+    rows = geo_csv.load_locations(spark, folder).orderBy("loc_id").collect()
+    assert [(r["loc_id"], r["region"], r["city"], r["postal_code"]) for r in rows] == [(1, "", 'He said "hi"', None), (2, "", 'He said "hi"', None)]
+
+
+def test_written_files_are_sorted_by_key(spark):
+    store = os.path.join(tempfile.mkdtemp(dir="/tmp"), "store")
+    df = spark.range(500).selectExpr("(id * 37) % 500 as id", "cast(id % 3 as string) as day").repartition(5)
+    snapshots.write_batch(spark, store, 1, {"t": df}, partition_by={"t": ["day"]}, sort_by={"t": ["id"]})
+    files = spark.read.parquet(f"{store}/batch=1/t").inputFiles()
+    assert files
+    for file in files:
+        ids = [r["id"] for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert ids == sorted(ids)
+
+
 def test_countries_gain_the_catch_all_code_once(spark):
     with_o1 = spark.createDataFrame([("O1", "Other"), ("FR", "France ")], schemas.COUNTRIES)
     without = spark.createDataFrame([("FR", "France ")], schemas.COUNTRIES)

@@ -35,8 +35,3 @@ def scale_to_max(value: str, by: Sequence[str] = ()) -> Column:
     w = Window.partitionBy(*by) if by else Window.partitionBy()
     peak = F.max(F.col(value)).over(w)
     return F.bround(F.try_divide(F.col(value) * 100.0, peak), 0).cast("int")
-
-
-def sum_or_null(col: str) -> Column:
-    """Sum of the non-NULL values, NULL when all are NULL (SQL ``SUM``)."""
-    return F.sum(F.col(col))

@@ -61,17 +61,3 @@ def attach_dns(addresses: DataFrame, ptr: DataFrame, ip_col: str = "ip") -> Data
     names = dns_names(ptr).withColumnRenamed("ip", "_ptr_ip")
     joined = addresses.join(names, addresses[ip_col] == names["_ptr_ip"], "left").drop("_ptr_ip")
     return joined.withColumn("dns", F.coalesce(F.col("dns"), F.lit("")))
-
-
-def attacker_places(attackers: DataFrame, locations: DataFrame, countries: DataFrame | None = None) -> DataFrame:
-    """Attackers with their location (inner join); with ``countries``, only known country codes.
-
-    Adds ``code`` (the location's country code), ``latitude``, ``longitude``,
-    ``city`` and, with ``countries``, ``country`` (the name).
-    """
-    places = locations.select("loc_id", F.col("country").alias("code"), "latitude", "longitude", "city")
-    joined = attackers.join(places, "loc_id")
-    if countries is not None:
-        names = countries.select(F.col("code"), F.col("country"))
-        joined = joined.join(names, "code")
-    return joined

@@ -190,6 +190,18 @@ def hour_histogram_by_target(attempts: DataFrame, sessions: DataFrame, as_of: in
     return _histogram(recent, ["target"], "hour", utc_hour("date"), 24).select("target", "hour", "n", "pct")
 
 
+def attacker_activity_by_hour_target(attempts: DataFrame) -> DataFrame:
+    """``(target, hour, attempts, attackers)``: every sensor's daily rhythm over all dated attempts, zero-filled.
+
+    Attempts are first reduced to one row per sensor, hour and attacker.
+    """
+    dated = attempts.filter(F.col("date").isNotNull())
+    per_attacker = dated.groupBy("target", utc_hour("date").alias("hour"), "attacker_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_attacker.groupBy("target", "hour").agg(F.sum("n").alias("attempts"), F.count(F.lit(1)).alias("attackers"))
+    hours = counts.select("target").distinct().select("target", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return hours.join(counts, ["target", "hour"], "left").na.fill(0, ["attempts", "attackers"])
+
+
 def country_intensity(attackers: DataFrame, locations: DataFrame) -> DataFrame:
     """``(n, code, pct)`` for every country code, unknown codes included, most active first."""
     by_code = _with_places(_attacker_counts_by_loc(attackers), locations, None).groupBy("code").agg(F.sum("n").alias("n"))

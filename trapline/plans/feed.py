@@ -16,10 +16,11 @@ def _feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "auth_events"), read_table(spark, root, "blacklist_rules")
 
 
-def accepted(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted attempts, one row per event id, normalised."""
+def accepted(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
+    """Accepted attempts, one row per event id, normalised; with ``fields``, only those are shuffled beside the id."""
     feed, rules = _feed(spark, root)
-    return clean.dedupe_records(clean.accepted_attempts(feed, rules))
+    attempts = clean.accepted_attempts(feed, rules)
+    return clean.dedupe_records(attempts if fields is None else attempts.select("event_id", *fields))
 
 
 ATTEMPT_FIELDS = ["event_id", "attacker_id", "target", "time", "date", "msg_type", "user", "password", "client", "success"]
@@ -99,18 +100,20 @@ def link_attempt_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geolocate_attackers(spark: SparkSession, root: str) -> DataFrame:
-    ids = accepted(spark, root).select("attacker_id").distinct()
+    feed, rules = _feed(spark, root)
+    ids = clean.accepted_attempts(feed, rules).select("attacker_id").distinct()
     return geo.geolocate(ids, read_table(spark, root, "geo_blocks"))
 
 
 def attach_dns(spark: SparkSession, root: str) -> DataFrame:
-    ips = accepted(spark, root).select("ip").distinct()
+    feed, rules = _feed(spark, root)
+    ips = clean.accepted_attempts(feed, rules).select("ip").distinct()
     return geo.attach_dns(ips, read_table(spark, root, "ptr_records")).select("ip", "dns")
 
 
 def build_attackers(spark: SparkSession, root: str) -> DataFrame:
     return entities.build_attackers(
-        accepted(spark, root), read_table(spark, root, "geo_blocks"), read_table(spark, root, "ptr_records")
+        accepted(spark, root, ["attacker_id", "date"]), read_table(spark, root, "geo_blocks"), read_table(spark, root, "ptr_records")
     )
 
 
@@ -119,7 +122,7 @@ def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessionize_arrival(spark: SparkSession, root: str) -> DataFrame:
-    acc = accepted(spark, root).select("event_id", "attacker_id", "target", "time", "date")
+    acc = accepted(spark, root, ["attacker_id", "target", "time", "date"])
     return sessions.sessionize_arrival(acc).select("event_id", "attacker_id", "target", "date", "session_id")
 
 

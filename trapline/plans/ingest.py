@@ -21,17 +21,21 @@ ACCEPTED_FIELDS = [
 ]
 
 
-def accepted_records(feed: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accepted_records(feed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Accepted records, normalised, one per event id."""
+    return clean.dedupe_records(clean.accepted_attempts(feed, rules).select(*ACCEPTED_FIELDS))
+
+
+def stage_records(spark: SparkSession, feed: DataFrame, rules: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Validated records (one per event id) and the accepted ones, normalised.
 
-    The accepted attempts are shuffled once, by ``(attacker_id, target,
-    time)``: removing replayed copies, reducing to session points and joining
-    session labels back all reuse that partitioning.
+    The validated records are written once and read back, so every table of the
+    batch derives from them without another look at the feed.
     """
-    validated = clean.validate_events(feed, rules, dedupe=False)
-    acc = clean.normalize(validated.filter(F.col("reject_reason").isNull()).drop("reject_reason")).select(*ACCEPTED_FIELDS)
-    acc = acc.repartition("attacker_id", "target", "time").distinct()
-    return clean.dedupe_records(validated), acc
+    snapshots.write_table(clean.validate_events(feed, rules), f"{folder}/records")
+    validated = spark.read.parquet(f"{folder}/records")
+    accepted = validated.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return validated, clean.normalize(accepted).select(*ACCEPTED_FIELDS)
 
 
 def attempt_rows(acc: DataFrame) -> DataFrame:
@@ -55,16 +59,15 @@ _SORT = {"attempts": ["id"], "sessions": ["id"], "attackers": ["id"], "pubkeys":
 def ingest_feed(spark: SparkSession, feed: DataFrame, rules: DataFrame, blocks: DataFrame, ptr: DataFrame, store: str, batch_id: str = "0", gap: int = SESSION_GAP) -> str:
     """Ingest one feed with no prior tables and write the batch snapshot; returns its folder.
 
-    Attempts are written first and read back: sessions and attackers are
-    aggregates of the written attempts, so the feed is validated and
-    sessionized once.
+    The feed is read and validated once. Attempts are written next and read
+    back: sessions and attackers are aggregates of the written attempts.
     """
     if snapshots.is_complete(spark, store, batch_id):
         return snapshots.batch_path(store, batch_id)
-    validated, acc = accepted_records(feed, rules)
+    folder = snapshots.batch_path(store, batch_id)
+    validated, acc = stage_records(spark, feed, rules, folder)
     points = sessions.label_points(sessions.session_points(acc), gap)
     labeled = acc.join(points.select(*sessions.SESSION_KEYS, "time", "session_id"), sessions.SESSION_KEYS + ["time"])
-    folder = snapshots.batch_path(store, batch_id)
     snapshots.write_table(_with_day(entities.build_attempts(labeled)), f"{folder}/attempts", ["day"], ["id"])
     attempts = spark.read.parquet(f"{folder}/attempts").select(*schemas.ATTEMPT_COLUMNS)
     keys = key_rows(acc)
@@ -99,7 +102,7 @@ def merge_feed(
     if snapshots.is_complete(spark, store, batch_id):
         return snapshots.batch_path(store, batch_id)
     ensure_checkpoint_dir(spark)
-    validated, acc = accepted_records(feed, rules)
+    validated, acc = stage_records(spark, feed, rules, snapshots.batch_path(store, batch_id))
     new_attempts = attempt_rows(acc).checkpoint()
     merged = incremental.merge_sessions(prior["sessions"], new_attempts, gap, materialize=True)
     inserted = incremental.relabel_attempts(new_attempts, merged.labels).checkpoint()
@@ -163,7 +166,7 @@ def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _new_attempts(spark: SparkSession, root: str) -> DataFrame:
-    return attempt_rows(accepted_records(read_table(spark, root, "auth_events"), read_table(spark, root, "blacklist_rules"))[1])
+    return attempt_rows(accepted_records(read_table(spark, root, "auth_events"), read_table(spark, root, "blacklist_rules")))
 
 
 def merge_attackers(spark: SparkSession, root: str) -> DataFrame:

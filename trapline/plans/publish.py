@@ -63,10 +63,9 @@ def scrub_repair(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "ptr_records"),
     )
     store = fresh_folder(spark, "scrub")
-    folder = snapshots.write_batch(
-        spark, store, "0", {"attackers": fixed.attackers, "sessions": fixed.sessions},
-        sort_by={"attackers": ["id"], "sessions": ["id"]},
-    )
+    repaired = {"attackers": fixed.attackers, "sessions": fixed.sessions}
+    sizes = {"attackers": read_table(spark, root, "stored_attackers").count(), "sessions": read_table(spark, root, "stored_sessions").count()}
+    folder = snapshots.write_batch(spark, store, "0", {name: compact(df, ["id"], sizes[name]) for name, df in repaired.items()})
     return spark.read.parquet(f"{folder}/attackers")
 
 
@@ -111,10 +110,10 @@ def report_order(report: str) -> list[F.Column]:
 
 def _document(df: DataFrame, report: str, per_target: bool) -> DataFrame:
     """One JSON document per target (or one global document): the report's rows as JSON objects, in order."""
-    cols = [c for c in df.columns if c != "target"]
     keys = ["target"] if per_target else []
+    cols = [c for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*report_order(report))
-    ranked = df.select(*keys, F.row_number().over(w).alias("_pos"), F.to_json(F.struct(*cols)).alias("_json"))
+    ranked = df.select(*keys, F.row_number().over(w).alias("_pos"), F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("_json"))
     grouped = ranked.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pos", "_json"))).alias("_rows"))
     return grouped.select(
         F.lit(report).alias("report"),
@@ -124,9 +123,11 @@ def _document(df: DataFrame, report: str, per_target: bool) -> DataFrame:
     )
 
 
-def report_documents(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
+def report_documents(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF, all_targets: bool = False) -> DataFrame:
     """Every report of one snapshot and one ``as_of`` as ``(report, target, n_rows, doc)``.
 
+    Per-sensor reports cover the recent or alive sensors, or every sensor with ``all_targets``.
+
     Per-sensor parts are bounded (at most 250 rows), so each document is
     assembled by one small aggregation. Empty reports give no document.
     """
@@ -146,13 +147,14 @@ def report_documents(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF)
         "regions": r.map_regions(atk, loc, cty),
         "markers": r.map_markers(atk, loc, TOP_MARKERS),
     }
+    recent, alive = ("all", "all") if all_targets else ("recent", "alive")
     per_target = {
-        "countries": r.top_countries_by_target(ses, atk, loc, cty, as_of, "recent", TOP_COUNTRIES),
-        "weekdays": r.weekday_histogram_by_target(att, ses, as_of, RECENT_DAYS, "alive"),
-        "hours": r.hour_histogram_by_target(att, ses, as_of, RECENT_DAYS, "alive"),
-        "intensity": r.country_intensity_by_target(ses, atk, loc, as_of, "alive"),
-        "regions": r.map_regions_by_target(ses, atk, loc, cty, as_of, "alive"),
-        "markers": r.map_markers_by_target(ses, atk, loc, as_of, "alive", TOP_MARKERS),
+        "countries": r.top_countries_by_target(ses, atk, loc, cty, as_of, recent, TOP_COUNTRIES),
+        "weekdays": r.weekday_histogram_by_target(att, ses, as_of, RECENT_DAYS, alive),
+        "hours": r.hour_histogram_by_target(att, ses, as_of, RECENT_DAYS, alive),
+        "intensity": r.country_intensity_by_target(ses, atk, loc, as_of, alive),
+        "regions": r.map_regions_by_target(ses, atk, loc, cty, as_of, alive),
+        "markers": r.map_markers_by_target(ses, atk, loc, as_of, alive, TOP_MARKERS),
     }
     docs = [_document(df, name, False) for name, df in global_reports.items()]
     docs += [_document(df, name, True) for name, df in per_target.items()]

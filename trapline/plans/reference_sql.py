@@ -191,18 +191,6 @@ TOP_CREDENTIALS = f"""
 select {fold('"user"')} as "user", {fold("password")} as password, count(*) as n from stored_attempts group by 1, 2
 order by n desc, 1 asc nulls first, 2 asc nulls first limit 20"""
 
-GENERAL_STATS = f"""
-select
-  (select count(*) from stored_attempts) as attempts,
-  (select count(*) from stored_attackers) as attackers,
-  (select count(*) from stored_sessions) as sessions,
-  (select count(*) from stored_attempts where {fold('"user"')} = {fold("password")}) as same_pass,
-  (select count(*) from stored_attempts where {fold('"user"')} = 'root') as root,
-  (select count(distinct {fold('"user"')}) from stored_attempts) as users,
-  (select count(distinct {fold("password")}) from stored_attempts) as passwords,
-  (select count(*) from (select distinct {fold('"user"')}, {fold("password")} from stored_attempts
-                         where password is not null)) as pairs"""
-
 _PLACED = """stored_attackers a join geo_locations l on a.loc_id = l.loc_id"""
 
 TOP_COUNTRIES = f"""
@@ -266,6 +254,13 @@ WEEKDAY_HISTOGRAM_BY_TARGET = (
     + _histogram(_WEEKDAY, 7, True)
     + ")"
 )
+ATTACKER_ACTIVITY_BY_HOUR_TARGET = """
+select t.target, cast(h.hour as integer) as hour, count(a.id) as attempts, count(distinct a.attacker_id) as attackers
+from (select distinct target from stored_attempts where date is not null) t
+cross join (select unnest(range(24)) as hour) h
+left join stored_attempts a on a.target = t.target and date_part('hour', a.date) = h.hour
+group by all"""
+
 HOUR_HISTOGRAM = "select b as hour, n, pct from (" + _histogram(_HOUR, 24, False) + ")"
 HOUR_HISTOGRAM_BY_TARGET = "select target, b as hour, n, pct from (" + _histogram(_HOUR, 24, True) + ")"
 
@@ -300,9 +295,6 @@ select * from (
   group by s.target, l.loc_id, l.latitude, l.longitude, l.city)
 qualify row_number() over (partition by target order by n desc nulls last, loc_id) <= 250"""
 
-AUDIT_MISSING_ATTACKERS = """
-select distinct attacker_id from stored_sessions where attacker_id not in (select id from stored_attackers)"""
-
 
 def _audit_counts(parents: str, fk: str) -> str:
     return f"""
@@ -364,26 +356,6 @@ with fresh as ({_FRESH_LOCATION})
 select a.id, a.ip, a.first_seen, a.last_seen, a.dns, a.notes, f.loc_id, a.n_attempts
 from stored_attackers a join fresh f on f.attacker_id = a.id"""
 
-REPAIR_MISSING_ATTACKERS = f"""
-with missing as ({AUDIT_MISSING_ATTACKERS}),
-act as (select attacker_id as id, min(date) as first_seen, max(date) as last_seen, count(*) as n_attempts
-        from stored_attempts where attacker_id in (select attacker_id from missing) group by attacker_id),
-named as (select *, concat_ws('.', id >> 24, (id >> 16) & 255, (id >> 8) & 255, id & 255) as ip from act),
-loc as ({_geolocate("named", "id")})
-select * from stored_attackers
-union all
-select n.id, n.ip, n.first_seen, n.last_seen,
-  coalesce((select min(p.dns) from ptr_records p where p.ip = n.ip), '') as dns, '' as notes, l.loc_id, n.n_attempts
-from named n join loc l on l.attacker_id = n.id"""
-
-SCRUB_AUDIT = f"""
-select 'missing_attacker' as "check", attacker_id as id from ({AUDIT_MISSING_ATTACKERS})
-union all select 'attacker_count', id from ({AUDIT_ATTACKER_COUNTS})
-union all select 'session_count', id from ({AUDIT_SESSION_COUNTS})
-union all select 'attacker_dates', id from ({AUDIT_ATTACKER_DATES})
-union all select 'session_dates', id from ({AUDIT_SESSION_DATES})
-union all select 'geolocation', id from ({AUDIT_GEOLOCATION})"""
-
 ATTACKER_PROFILES = f"""
 with s as (select attacker_id as id, count(*) as sessions, count(distinct target) as targets
            from stored_sessions group by attacker_id),

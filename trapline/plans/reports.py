@@ -96,3 +96,7 @@ def map_markers(spark: SparkSession, root: str) -> DataFrame:
 
 def map_markers_by_target(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF) -> DataFrame:
     return r.map_markers_by_target(_t(spark, root, "stored_sessions"), _t(spark, root, "stored_attackers"), _t(spark, root, "geo_locations"), as_of, "alive", TOP_MARKERS)
+
+
+def attacker_activity_by_hour_target(spark: SparkSession, root: str) -> DataFrame:
+    return r.attacker_activity_by_hour_target(_t(spark, root, "stored_attempts"))

@@ -2,7 +2,7 @@
 
 The CSVs are Latin-1 with two preamble lines (a copyright note and a
 header). Fields bind by position. A line whose first field is not an integer
-is not data and is dropped; more than two such lines mean the file is not
+is not data and is dropped; more than two such lines in a file mean it is not
 what we expect, and the load fails rather than silently losing rows.
 """
 
@@ -32,15 +32,17 @@ def _raw_csv(spark: SparkSession, path: str, columns: int) -> DataFrame:
         # An unquoted empty field is NULL, a quoted one ("") an empty string.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
+        # A quote inside a quoted field is written twice.
+        .option("escape", '"')
         .csv(path)
     )
 
 
 def _data_lines(raw: DataFrame, what: str) -> DataFrame:
     is_data = F.coalesce(F.col("_c0").rlike(_INTEGER), F.lit(False))
-    junk = raw.filter(~is_data).limit(PREAMBLE_LINES + 1).count()
-    if junk > PREAMBLE_LINES:
-        raise BadGeoFile(f"{what}: more than {PREAMBLE_LINES} lines are not data")
+    per_file = raw.filter(~is_data).groupBy("_metadata.file_path").count()
+    if not per_file.filter(F.col("count") > PREAMBLE_LINES).isEmpty():
+        raise BadGeoFile(f"{what}: a file has more than {PREAMBLE_LINES} lines that are not data")
     return raw.filter(is_data)
 
 
@@ -55,7 +57,10 @@ def load_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_locations(spark: SparkSession, path: str) -> DataFrame:
-    """Locations: text kept exactly (``""`` stays empty, ``NA`` stays ``NA``), empty codes become NULL."""
+    """Locations: text kept exactly, ``NA`` included; empty codes become NULL.
+
+    A quoted empty text field (``""``) stays an empty string, an unquoted one becomes NULL.
+    """
     data = _data_lines(_raw_csv(spark, path, 9), path)
 
     def text(i: int) -> F.Column:

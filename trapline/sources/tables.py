@@ -10,8 +10,6 @@ the feeds (``auth_events``, ``sensor_messages``), the reference tables
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline import schemas
@@ -48,22 +46,3 @@ def register_views(spark: SparkSession, root: str) -> None:
     """Register every known table of a data folder as a temporary view, for ad hoc SQL."""
     for name in SCHEMAS:
         read_table(spark, root, name).createOrReplaceTempView(name)
-
-
-@dataclass(frozen=True)
-class Stored:
-    """The stored tables of one collector snapshot."""
-
-    attempts: DataFrame
-    sessions: DataFrame
-    attackers: DataFrame
-    pubkeys: DataFrame | None = None
-
-
-def read_stored(spark: SparkSession, root: str) -> Stored:
-    return Stored(
-        attempts=read_table(spark, root, "stored_attempts"),
-        sessions=read_table(spark, root, "stored_sessions"),
-        attackers=read_table(spark, root, "stored_attackers"),
-        pubkeys=read_table(spark, root, "stored_pubkeys"),
-    )
