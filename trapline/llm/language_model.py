@@ -44,6 +44,10 @@ class HashIndex:
     def __init__(self, keys: np.ndarray) -> None:
         bits = max(_SLOT_BITS, int(len(keys)).bit_length())
         self.shift, self.levels, left, level = np.uint64(64 - bits), [], np.arange(len(keys)), 0
+        # Most keys asked for are absent, and a small table of top bits tells so.
+        self.top = np.uint64(64 - bits - 3)
+        self.present = np.zeros(1 << (bits + 3), bool)
+        self.present[keys >> self.top] = True
         while len(left):
             factor = np.uint64(_MULTIPLIERS[level % len(_MULTIPLIERS)] + 2 * level)
             slots = (keys[left] * factor) >> self.shift
@@ -53,13 +57,26 @@ class HashIndex:
             left, level = left[at[slots] != left], level + 1
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        out = np.full(keys.shape, -1, np.int32)
+        out = np.full(len(keys), -1, np.int32)
+        maybe = np.flatnonzero(self.present[keys >> self.top])
+        keys = keys[maybe]
         for factor, table, at in self.levels:
             slots = (keys * factor) >> self.shift
-            np.copyto(out, at[slots], where=(table[slots] == keys) & (at[slots] >= 0))
+            hit = (table[slots] == keys) & (at[slots] >= 0)
+            out[maybe[hit]] = at[slots[hit]]
         return out
 
 
+def log_sum(terms: list[np.ndarray]) -> np.ndarray:
+    """log(sum(exp(term))) over the terms; -inf where all are."""
+    if len(terms) < 2:
+        return terms[0]
+    stack = np.stack(terms)
+    top = np.maximum(stack.max(axis=0), -1e300)
+    with np.errstate(divide="ignore"):
+        return top + np.log(np.exp(stack - top).sum(axis=0))
+
+
 @dataclass
 class Pieces:
     """Subword pieces as bytes, with natural-log weights; a leading space marks the start of a word."""
@@ -91,13 +108,15 @@ class Pieces:
             inside = np.arange(1, longest) < size[:, None]
             grid[:, 1:][inside] = np.concatenate([data[offsets[r]:offsets[r + 1]] for r in rows])
             hashes = RangeHashes(grid.ravel())
-            starts = (np.arange(len(rows)) * longest)[None, :]
             arcs = {}
             for length in self.lengths:
                 if length <= longest:
-                    start = np.arange(longest - length + 1)[:, None]
-                    found = self.index.find(hashes.of(starts + start, starts + start + length))
-                    arcs[length] = np.where(start + length <= size, found, -1)
+                    found = np.full(grid.size, -1, np.int32)
+                    found[:grid.size - length + 1] = self.index.find(hashes.every(length))
+                    inside = found.reshape(grid.shape)[:, :longest - length + 1].T
+                    inside = np.where(np.arange(longest - length + 1)[:, None] + length <= size, inside, -1)
+                    if (inside >= 0).any():
+                        arcs[length] = inside
             yield rows, size, arcs
 
     def _sums(self, size: np.ndarray, arcs: dict[int, np.ndarray]) -> tuple[dict[int, np.ndarray], np.ndarray]:
@@ -106,9 +125,7 @@ class Pieces:
         forward = np.full((int(size.max()) + 1, len(size)), -np.inf)
         forward[0] = 0.0
         for t in range(1, len(forward)):
-            for length, score in scored.items():
-                if length <= t:
-                    np.logaddexp(forward[t], forward[t - length] + score[t - length], out=forward[t])
+            forward[t] = log_sum([forward[t - length] + score[t - length] for length, score in scored.items() if length <= t])
         return scored, forward
 
     def log_probability(self, words: pa.Array) -> np.ndarray:
@@ -129,13 +146,13 @@ class Pieces:
             backward = np.full_like(forward, -np.inf)
             backward[size, columns] = 0.0
             for t in range(len(forward) - 2, -1, -1):
-                for length, score in scored.items():
-                    if t + length < len(forward):
-                        np.logaddexp(backward[t], backward[t + length] + score[t], out=backward[t])
+                further = log_sum([backward[t + length] + score[t] for length, score in scored.items() if t + length < len(forward)])
+                # A word's own end stays at certainty.
+                backward[t] = np.where(t < size, further, backward[t])
             for length, score in scored.items():
-                share = np.exp(forward[:len(score)] + score + backward[length:] - total) * counts[rows]
-                used = arcs[length] >= 0
-                out += np.bincount(arcs[length][used], share[used], minlength=len(out))
+                start, word = np.nonzero(arcs[length] >= 0)
+                share = np.exp(forward[start, word] + score[start, word] + backward[start + length, word] - total[word])
+                out += np.bincount(arcs[length][start, word], share * counts[rows[word]], minlength=len(out))
         return out
 
 
