@@ -56,6 +56,19 @@ def _with_day(attempts: DataFrame) -> DataFrame:
 _SORT = {"attempts": ["id"], "sessions": ["id"], "attackers": ["id"], "pubkeys": ["id"]}
 
 
+def changed_days(inserted: DataFrame, sessions: DataFrame, remap: DataFrame) -> set[str]:
+    """Days whose attempts a batch changes: those of new attempts, and those that sessions merged into others span.
+
+    Stored sessions must cover their attempts' dates, as all that ingest writes do.
+    """
+    moved = sessions.join(remap.select(F.col("old_id").alias("id")), "id", "left_semi")
+    span = F.sequence(utc_day("first_attempt"), utc_day("last_attempt")).cast("array<string>")
+    days = inserted.select(utc_day("date").cast("string").alias("day")).unionByName(
+        moved.select(F.explode(F.concat(span, F.array(F.lit(snapshots.NO_DAY)))).alias("day"))
+    )
+    return {row["day"] or snapshots.NO_DAY for row in days.distinct().collect()}
+
+
 def ingest_feed(spark: SparkSession, feed: DataFrame, rules: DataFrame, blocks: DataFrame, ptr: DataFrame, store: str, batch_id: str = "0", gap: int = SESSION_GAP) -> str:
     """Ingest one feed with no prior tables and write the batch snapshot; returns its folder.
 
@@ -68,10 +81,11 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, rules: DataFrame, blocks:
     validated, acc = stage_records(spark, feed, rules, folder)
     points = sessions.label_points(sessions.session_points(acc), gap)
     labeled = acc.join(points.select(*sessions.SESSION_KEYS, "time", "session_id"), sessions.SESSION_KEYS + ["time"])
-    snapshots.write_table(_with_day(entities.build_attempts(labeled)), f"{folder}/attempts", ["day"], ["id"])
-    attempts = spark.read.parquet(f"{folder}/attempts").select(*schemas.ATTEMPT_COLUMNS)
+    days = snapshots.write_days(_with_day(entities.build_attempts(labeled)), f"{folder}/attempts", ["id"], {})
+    attempts = snapshots.read_days(spark, days, schemas.ATTEMPTS)
     keys = key_rows(acc)
     tables = {
+        "attempt_days": snapshots.day_list(spark, days),
         "sessions": sessions.build_sessions(attempts.withColumnRenamed("id", "event_id")),
         "attackers": entities.build_attackers(attempts, blocks, ptr),
         "pubkeys": entities.build_pubkeys(keys),
@@ -92,9 +106,15 @@ def merge_feed(
     store: str,
     batch_id: str,
     gap: int = SESSION_GAP,
+    stored_days: dict[str, str] | None = None,
 ) -> str:
     """Merge one feed batch into prior tables and write the next snapshot; a complete batch is skipped.
 
+    ``stored_days`` names the folder of every day of the prior attempts. Only the
+    days that the batch changes are then read and written; the new snapshot points
+    to the others where they are. Without it, all prior attempts are copied into
+    the store, as the first batch over tables from elsewhere must.
+
     Intermediate results used more than once are checkpointed to the
     session's checkpoint folder, which keeps lineage short and lets a lost
     executor recompute only from the last checkpoint.
@@ -108,7 +128,15 @@ def merge_feed(
     inserted = incremental.relabel_attempts(new_attempts, merged.labels).checkpoint()
     attackers = incremental.merge_attackers(prior["attackers"], new_attempts, blocks, ptr).checkpoint()
     counts = incremental.add_attempt_counts(attackers, merged.sessions, inserted).checkpoint()
-    stored_attempts = incremental.remap_sessions(prior["attempts"].select(*schemas.ATTEMPT_COLUMNS), merged.remap)
+    kept, stored_attempts = {}, prior["attempts"].select(*schemas.ATTEMPT_COLUMNS)
+    if stored_days is not None:
+        changed = changed_days(inserted, prior["sessions"], merged.remap)
+        kept = {day: path for day, path in stored_days.items() if day not in changed}
+        stored_attempts = snapshots.read_days(
+            spark, {day: path for day, path in stored_days.items() if day in changed}, schemas.ATTEMPTS
+        )
+    attempts = incremental.remap_sessions(stored_attempts, merged.remap).unionByName(inserted)
+    days = snapshots.write_days(_with_day(attempts), f"{snapshots.batch_path(store, batch_id)}/attempts", ["id"], kept)
     keys = key_rows(acc)
     prior_keys = prior["pubkeys"]
     fresh_keys = entities.build_pubkeys(keys).join(prior_keys.select("fingerprint"), "fingerprint", "left_anti")
@@ -116,7 +144,7 @@ def merge_feed(
     if "key_links" in prior:
         links = prior["key_links"].unionByName(links)
     tables = {
-        "attempts": _with_day(stored_attempts.unionByName(inserted)),
+        "attempt_days": snapshots.day_list(spark, days),
         "sessions": incremental.apply_counts(merged.sessions, counts, "session"),
         "attackers": incremental.apply_counts(attackers, counts, "attacker"),
         "pubkeys": prior_keys.select(*schemas.PUBKEY_COLUMNS).unionByName(fresh_keys.select(*schemas.PUBKEY_COLUMNS)),
@@ -125,13 +153,17 @@ def merge_feed(
         "quarantine": validated.filter(F.col("reject_reason").isNotNull()),
         "ingest_counts": clean.ingest_counts(validated),
     }
-    return snapshots.write_batch(spark, store, batch_id, tables, partition_by={"attempts": ["day"]}, sort_by=_SORT)
+    return snapshots.write_batch(spark, store, batch_id, tables, sort_by=_SORT)
+
+
+def attempt_days(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folder of every day of a snapshot's attempts."""
+    return {row["day"]: row["folder"] for row in spark.read.parquet(f"{folder}/attempt_days").collect()}
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    names = ["attempts", "sessions", "attackers", "pubkeys", "key_links"]
-    out = {name: spark.read.parquet(f"{folder}/{name}") for name in names}
-    out["attempts"] = out["attempts"].select(*schemas.ATTEMPT_COLUMNS)
+    out = {name: spark.read.parquet(f"{folder}/{name}") for name in ["sessions", "attackers", "pubkeys", "key_links"]}
+    out["attempts"] = snapshots.read_days(spark, attempt_days(spark, folder), schemas.ATTEMPTS)
     return out
 
 
