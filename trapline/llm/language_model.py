@@ -33,7 +33,8 @@ DISCOUNT = 0.75
 ROUNDS = 2
 # Words looked up on the executors, without a join.
 FREQUENT_WORDS = 1 << 18
-LATTICE_CELLS = 1 << 18
+# Bytes of words in one lattice: few enough for its arrays to stay in a core's cache.
+LATTICE_CELLS = 1 << 16
 _MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F]
 _SLOT_BITS = 17
 
@@ -85,11 +86,14 @@ class Pieces:
     weights: np.ndarray
 
     def __post_init__(self) -> None:
-        data = np.frombuffer(b"".join(self.pieces), np.uint8)
-        ends = np.cumsum([len(p) for p in self.pieces])
-        lengths = np.diff(ends, prepend=0)
-        self.lengths = sorted(set(lengths.tolist()))
+        # Every beginning of a piece, with the piece that it is, or -1.
+        beginnings = {piece[:n]: -1 for piece in self.pieces for n in range(1, len(piece))}
+        beginnings |= {piece: i for i, piece in enumerate(self.pieces)}
+        data = np.frombuffer(b"".join(beginnings), np.uint8)
+        lengths = np.array([len(b) for b in beginnings])
+        ends = np.cumsum(lengths)
         self.index = HashIndex(RangeHashes(data).of(ends - lengths, ends))
+        self.piece_of = np.array(list(beginnings.values()), np.int32)
 
     def lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]]:
         """Groups of words of similar length: (rows, lengths, piece ids by length, start and word)."""
@@ -106,17 +110,21 @@ class Pieces:
             size, longest = sizes[rows], int(sizes[rows[-1]])
             grid = np.full((len(rows), longest), 0x20, np.uint8)
             inside = np.arange(1, longest) < size[:, None]
-            grid[:, 1:][inside] = np.concatenate([data[offsets[r]:offsets[r + 1]] for r in rows])
+            grid[:, 1:][inside] = data[(offsets[rows][:, None] + np.arange(longest - 1))[inside]]
             hashes = RangeHashes(grid.ravel())
-            arcs = {}
-            for length in self.lengths:
-                if length <= longest:
-                    found = np.full(grid.size, -1, np.int32)
-                    found[:grid.size - length + 1] = self.index.find(hashes.every(length))
-                    inside = found.reshape(grid.shape)[:, :longest - length + 1].T
-                    inside = np.where(np.arange(longest - length + 1)[:, None] + length <= size, inside, -1)
-                    if (inside >= 0).any():
-                        arcs[length] = inside
+            # Walk on from every byte for as long as some piece begins that way.
+            room = (size[:, None] - np.arange(longest)).ravel()
+            cells = np.arange(grid.size).reshape(longest, len(rows)).T.ravel()
+            starts, length, arcs = np.arange(grid.size), 0, {}
+            while len(starts):
+                length += 1
+                starts = starts[room[starts] >= length]
+                found = self.index.find(hashes.of(starts, starts + length))
+                starts, ids = starts[found >= 0], self.piece_of[found[found >= 0]]
+                if (ids >= 0).any():
+                    inside = np.full(grid.size, -1, np.int32)
+                    inside[cells[starts]] = ids
+                    arcs[length] = inside.reshape(longest, len(rows))[:longest - length + 1]
             yield rows, size, arcs
 
     def _sums(self, size: np.ndarray, arcs: dict[int, np.ndarray]) -> tuple[dict[int, np.ndarray], np.ndarray]:

@@ -77,10 +77,6 @@ class RangeHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
-    def every(self, length: int) -> np.ndarray:
-        """Hashes of all ranges of one length, by their start."""
-        return mix((self.sums[length:] - self.sums[:-length]) * self.down[:len(self.sums) - length])
-
 
 @dataclass
 class Words:
