@@ -179,15 +179,25 @@ def test_base_scores_equal_direct_counts(spark):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
 
 
+def test_words_of_a_language_make_its_texts_likelier(spark):
+    rows = [(i, prose(i, 40, ("en", "fr")[i % 2]), ("en", "fr")[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    pieces, training = language_model.vocabulary_pieces(), F.col("doc_id") < 150
+    apart = by_id(language_model.score_documents(docs, training, pieces, lang=F.col("lang")))
+    together = by_id(language_model.score_documents(docs, training, pieces))
+    assert all(apart[i]["score"] > together[i]["score"] for i in range(150, 200))
+    assert all(apart[i]["base_score"] == pytest.approx(together[i]["base_score"]) for i in range(200))
+
+
 def test_lattice_sums_all_segmentations():
     chances = {b" ": 0.1, b"a": 0.2, b"b": 0.3, b" a": 0.15, b"ab": 0.25}
-    pieces = language_model.Pieces(list(chances), np.log(list(chances.values())))
+    pieces = language_model.Pieces(list(chances), np.log([list(chances.values())]))
 
     def total(rest):
         return 1.0 if not rest else sum(p * total(rest[len(s):]) for s, p in chances.items() if rest.startswith(s))
 
     names = ["a", "ab", "abab", "bbbab"]
-    assert np.exp(pieces.log_probability(pa.array(names))) == pytest.approx([total(b" " + n.encode()) for n in names])
+    assert np.exp(pieces.log_probability(pa.array(names))[0]) == pytest.approx([total(b" " + n.encode()) for n in names])
 
 
 def test_quality_of_held_out_documents(spark):

@@ -7,6 +7,10 @@ forward recursion in log space sums the probability of all its segmentations.
 The piece weights start from the vocabulary's own scores and are fitted to the
 training words by expectation-maximisation.
 
+Each language of the training documents has word counts and piece weights of its own.
+A text's probability is the sum over languages, weighted by how common each is, so
+no label is needed to score a text.
+
 Word counts and lattice probabilities live in one table with a row per distinct
 word. The most frequent words are sent to every executor, as a table of fixed
 size; only the remaining rare words of each document are joined with the rest.
@@ -14,6 +18,7 @@ size; only the remaining rare words of each document are joined with the rest.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -31,6 +36,8 @@ from trapline.llm.wordarrays import NON_SPACE, RangeHashes, split_words, text_bu
 BASE_WEIGHT = 0.1
 DISCOUNT = 0.75
 ROUNDS = 2
+# Languages with counts of their own. Rarer ones, and texts without a label, count with the most common one.
+LANGUAGES = 8
 # Words looked up on the executors, without a join.
 FREQUENT_WORDS = 1 << 18
 # Bytes of words in one lattice: few enough for its arrays to stay in a core's cache.
@@ -80,7 +87,10 @@ def log_sum(terms: list[np.ndarray]) -> np.ndarray:
 
 @dataclass
 class Pieces:
-    """Subword pieces as bytes, with natural-log weights; a leading space marks the start of a word."""
+    """Subword pieces as bytes, with natural-log weights; a leading space marks the start of a word.
+
+    ``weights`` has a row per language.
+    """
 
     pieces: list[bytes]
     weights: np.ndarray
@@ -127,43 +137,57 @@ class Pieces:
                     arcs[length] = inside.reshape(longest, len(rows))[:longest - length + 1]
             yield rows, size, arcs
 
-    def _sums(self, size: np.ndarray, arcs: dict[int, np.ndarray]) -> tuple[dict[int, np.ndarray], np.ndarray]:
-        weights = np.append(self.weights, -np.inf)
-        scored = {length: weights[ids] for length, ids in arcs.items()}
-        forward = np.full((int(size.max()) + 1, len(size)), -np.inf)
-        forward[0] = 0.0
-        for t in range(1, len(forward)):
-            forward[t] = log_sum([forward[t - length] + score[t - length] for length, score in scored.items() if length <= t])
-        return scored, forward
-
     def log_probability(self, words: pa.Array) -> np.ndarray:
-        """Natural log of the summed probability of all segmentations of each word."""
-        out = np.zeros(len(words))
+        """Natural log of the summed probability of all segmentations, by language and word."""
+        out = np.zeros((len(self.weights), len(words)))
         for rows, size, arcs in self.lattices(words):
-            _, forward = self._sums(size, arcs)
-            out[rows] = forward[size, np.arange(len(size))]
+            for language, weights in enumerate(self.weights):
+                _, forward = forward_sums(weights, size, arcs)
+                out[language, rows] = forward[size, np.arange(len(size))]
         return out
 
     def expected(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the words' segmentations."""
-        out = np.zeros(len(self.pieces))
+        """How often each piece is expected, by language, where ``counts`` weighs the words for each."""
+        out = np.zeros(self.weights.shape)
         for rows, size, arcs in self.lattices(words):
-            scored, forward = self._sums(size, arcs)
-            columns = np.arange(len(size))
-            total = forward[size, columns]
-            backward = np.full_like(forward, -np.inf)
-            backward[size, columns] = 0.0
-            for t in range(len(forward) - 2, -1, -1):
-                further = log_sum([backward[t + length] + score[t] for length, score in scored.items() if t + length < len(forward)])
-                # A word's own end stays at certainty.
-                backward[t] = np.where(t < size, further, backward[t])
-            for length, score in scored.items():
-                start, word = np.nonzero(arcs[length] >= 0)
-                share = np.exp(forward[start, word] + score[start, word] + backward[start + length, word] - total[word])
-                out += np.bincount(arcs[length][start, word], share * counts[rows[word]], minlength=len(out))
+            for language, own in enumerate(counts[:, rows]):
+                used = np.flatnonzero(own)
+                if len(used):
+                    chosen = {length: ids[:, used] for length, ids in arcs.items()}
+                    out[language] += expected_pieces(self.weights[language], size[used], chosen, own[used])
         return out
 
 
+def forward_sums(weights: np.ndarray, size: np.ndarray, arcs: dict[int, np.ndarray]) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """Weights of all arcs, and the log of the summed probability of all ways to reach each byte of each word."""
+    weights = np.append(weights, -np.inf)
+    scored = {length: weights[ids] for length, ids in arcs.items()}
+    forward = np.full((int(size.max()) + 1, len(size)), -np.inf)
+    forward[0] = 0.0
+    for t in range(1, len(forward)):
+        forward[t] = log_sum([forward[t - length] + score[t - length] for length, score in scored.items() if length <= t])
+    return scored, forward
+
+
+def expected_pieces(weights: np.ndarray, size: np.ndarray, arcs: dict[int, np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in the words' segmentations, by forward and backward sums."""
+    scored, forward = forward_sums(weights, size, arcs)
+    columns = np.arange(len(size))
+    total = forward[size, columns]
+    backward = np.full_like(forward, -np.inf)
+    backward[size, columns] = 0.0
+    for t in range(len(forward) - 2, -1, -1):
+        further = log_sum([backward[t + length] + score[t] for length, score in scored.items() if t + length < len(forward)])
+        # A word's own end stays at certainty.
+        backward[t] = np.where(t < size, further, backward[t])
+    out = np.zeros(len(weights))
+    for length, score in scored.items():
+        start, word = np.nonzero(arcs[length] >= 0)
+        share = np.exp(forward[start, word] + score[start, word] + backward[start + length, word] - total[word])
+        out += np.bincount(arcs[length][start, word], share * counts[word], minlength=len(out))
+    return out
+
+
 def vocabulary_pieces(path: str | None = None) -> Pieces:
     """Pieces of a sentencepiece model that lower-cased words can contain, weighted by their place in it."""
     model = sentencepiece.SentencePieceProcessor(
@@ -176,99 +200,129 @@ def vocabulary_pieces(path: str | None = None) -> Pieces:
             # Scores count down from 0 in the order of the merges, so their negative is a frequency rank.
             found[spelled] = 1 / (2 - max(model.get_score(i), -1e6))
     weights = np.array(list(found.values()))
-    return Pieces(list(found), np.log(weights / weights.sum()))
+    return Pieces(list(found), np.log(weights / weights.sum())[None])
+
+
+def number_languages(docs: DataFrame, training: Column, lang: Column) -> tuple[Column, list[int]]:
+    """The number of a training document's language, -1 for other documents, and how many texts each number has."""
+    sizes = docs.filter(training).groupBy(lang.cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("n"))
+    names = [r["lang"] for r in sizes.filter("lang is not null").orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()]
+    number = F.coalesce(*[F.when(lang == name, i) for i, name in enumerate(names[1:], 1)], F.lit(0))
+    number = F.when(training, number).otherwise(-1)
+    texts = dict(docs.groupBy(number.alias("number")).count().collect())
+    return number, [texts.get(i, 0) for i in range(max(1, len(names)))]
 
 
-def count_words(docs: DataFrame, training: Column) -> DataFrame:
-    """``(word, n, seen)`` for every word: its occurrences in training documents, and in all documents."""
+def count_words(docs: DataFrame, number: Column, languages: int) -> DataFrame:
+    """``(word, n, seen)`` for every word: its occurrences in training documents by language, and in all documents."""
+    columns = [f"n_{i}" for i in range(languages)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = batch["training"].to_numpy(zero_copy_only=False).astype(bool)
+            numbers = batch["number"].to_numpy()
             for start, end, data, offsets in text_slices(batch["text"], 1 << 23):
                 words = split_words(data, offsets, NON_SPACE)
                 _, at, back, seen = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
-                n = np.bincount(back, chosen[start:end][words.owners()], minlength=len(at)).astype(np.int64)
+                own = numbers[start:end][words.owners()]
+                n = [pa.array(np.bincount(back[own == i], minlength=len(at)).astype(np.int64)) for i in range(languages)]
                 sizes = words.ends[at] - words.starts[at]
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 letters = words.data[np.arange(ends[-1]) + np.repeat(words.starts[at] - ends[:-1], sizes)]
                 names = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters))
-                yield pa.RecordBatch.from_arrays([names, pa.array(n), pa.array(seen)], ["word", "n", "seen"])
+                yield pa.RecordBatch.from_arrays([names, *n, pa.array(seen)], ["word", *columns, "seen"])
 
-    rows = docs.select(F.col("text").cast("string"), training.alias("training")).mapInArrow(run, "word string, n long, seen long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    rows = docs.select(F.col("text").cast("string"), number.alias("number")).mapInArrow(
+        run, ", ".join(["word string", *[f"{c} long" for c in columns], "seen long"]))
+    return rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns], F.sum("seen").alias("seen")).select(
+        "word", F.array(*columns).alias("n"), "seen")
+
+
+def _by_language(counts: pa.Array, languages: int) -> np.ndarray:
+    return counts.flatten().to_numpy().reshape(-1, languages).T
 
 
 def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Pieces:
-    """Fit the weights to all training words; every distinct word counts once, as discounting leaves it."""
+    """Fit each language's weights to its training words; every distinct word counts once, as discounting leaves it."""
     for _ in range(rounds):
         shared = words.sparkSession.sparkContext.broadcast(pieces)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(shared.value.pieces))
+            total = np.zeros(shared.value.weights.shape)
             for batch in batches:
-                total += shared.value.expected(batch["word"], np.ones(len(batch)))
+                total += shared.value.expected(batch["word"], (_by_language(batch["n"], len(total)) > 0).astype(float))
             used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["piece", "n"])
 
-        sums = words.filter("n > 0").select("word").mapInArrow(run, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n"))
-        found = sums.toPandas()
-        counts = np.full(len(pieces.pieces), 0.01)
+        sums = words.filter(F.array_max("n") > 0).select("word", "n").mapInArrow(run, "piece long, n double")
+        found = sums.groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+        counts = np.full(pieces.weights.size, 0.01)
         counts[found["piece"].astype(int)] += found["n"]
-        pieces = Pieces(pieces.pieces, np.log(counts / counts.sum()))
+        counts = counts.reshape(pieces.weights.shape)
+        pieces = Pieces(pieces.pieces, np.log(counts / counts.sum(axis=1, keepdims=True)))
     return pieces
 
 
-WORD_SCORES = "hash long, seen long, n long, base double, score double"
+def base_share(n, total: int, distinct: int):
+    """Probability of a token seen ``n`` times when every token's count is raised by a little."""
+    return (n + BASE_WEIGHT) / (total + BASE_WEIGHT * (distinct + 1))
+
+
+def word_scores(n: np.ndarray, spelled: np.ndarray, total: np.ndarray, distinct: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
+    """log10 probabilities, by language and token: counts are discounted, with the lattice behind."""
+    size = np.maximum(total, 1)[:, None]
+    left = np.where(total > 0, discount * distinct / np.maximum(total, 1), 1.0)[:, None]
+    return np.log10(np.maximum(np.maximum(n - discount, 0) / size + left * spelled, 1e-300))
 
 
-def score_words(words: DataFrame, pieces: Pieces, total: int, distinct: int, discount: float = DISCOUNT) -> DataFrame:
-    """``(hash, seen, n, base, score)``: both log10 probabilities of every distinct word."""
-    shared = words.sparkSession.sparkContext.broadcast(pieces)
+def score_words(words: DataFrame, pieces: Pieces, total: np.ndarray, distinct: np.ndarray, discount: float = DISCOUNT) -> DataFrame:
+    """``(hash, seen, n, score_0, ...)``: training count and log10 probability in each language of every distinct word."""
+    shared, languages = words.sparkSession.sparkContext.broadcast(pieces), len(total)
+    columns = [f"score_{i}" for i in range(languages)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch["n"].to_numpy()
+            n = _by_language(batch["n"], languages)
             data, offsets = text_buffers(batch["word"])
             hashes = RangeHashes(data[offsets[0]:offsets[-1]]).of(offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
-            spelled = np.exp(shared.value.log_probability(batch["word"])) if len(batch) else np.zeros(0)
-            base, score = word_scores(n, spelled, total, distinct, discount)
+            scores = word_scores(n, np.exp(shared.value.log_probability(batch["word"])), total, distinct, discount)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch["seen"], batch["n"], pa.array(base), pa.array(score)],
-                ["hash", "seen", "n", "base", "score"])
+                [pa.array(hashes.view(np.int64)), batch["seen"], pa.array(n.sum(axis=0)), *[pa.array(s.astype(np.float32)) for s in scores]],
+                ["hash", "seen", "n", *columns])
 
-    return words.select("word", "n", "seen").mapInArrow(run, WORD_SCORES)
+    return words.select("word", "n", "seen").mapInArrow(
+        run, ", ".join(["hash long", "seen long", "n long", *[f"{c} float" for c in columns]]))
 
 
-def word_scores(n, spelled, total: int, distinct: int, discount: float = DISCOUNT) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probabilities of tokens seen ``n`` times: with added weight, and discounted with the lattice behind."""
-    base = np.log10((n + BASE_WEIGHT) / (total + BASE_WEIGHT * (distinct + 1)))
-    known = np.maximum(n - discount, 0) / max(total, 1)
-    left = discount * distinct / total if total else 1.0
-    return base, np.log10(np.maximum(known + left * spelled, 1e-300))
-
-
-def score_documents(docs: DataFrame, training: Column, pieces: Pieces, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: Column, pieces: Pieces, frequent_words: int = FREQUENT_WORDS, lang: Column | None = None
+) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every document.
 
     Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and one
-    end per text. ``training`` selects the documents to learn from. Both scores are
+    end per text. ``training`` selects the documents to learn from, and ``lang`` gives
+    their language, if known; it is never read to score a text. Both scores are
     log10 probabilities of the whole text. A null text counts as empty: only the end
     is scored. Other columns are ignored.
     """
-    words = written(count_words(docs, training), "words")
-    sums = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    texts = docs.filter(training).count()
-    total, distinct = (sums[0] or 0) + texts, sums[1] + (texts > 0)
-    pieces = fit_pieces(words, pieces)
-    scored = written(score_words(words, pieces, total, distinct), "word-scores")
+    number, texts = number_languages(docs, training, F.lit(None).cast("string") if lang is None else lang)
+    languages, texts = len(texts), np.array(texts)
+    words = written(count_words(docs, number, languages), "words")
+    each = [F.get("n", F.lit(i)) for i in range(languages)]
+    sums = words.agg(*[F.sum(n) for n in each], *[F.count_if(n > 0) for n in each], F.count_if(F.array_max("n") > 0)).first()
+    own_total = np.array([n or 0 for n in sums[:languages]]) + texts
+    own_distinct = np.array(sums[languages:-1]) + (texts > 0)
+    total, distinct = int(own_total.sum()), sums[-1] + int(texts.sum() > 0)
+    pieces = fit_pieces(words, Pieces(pieces.pieces, np.repeat(pieces.weights[:1], languages, axis=0)))
+    scored = written(score_words(words, pieces, own_total, own_distinct), "word-scores")
+    columns = [f"score_{i}" for i in range(languages)]
     top = scored.orderBy(F.desc("seen"), "hash").limit(frequent_words).drop("seen").toPandas()
-    end = word_scores(np.array([texts]), np.array([0.0]), total, distinct)
+    counts = top["n"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast((
-        HashIndex(top["hash"].to_numpy(np.int64).view(np.uint64)), top["n"].to_numpy() > 0, top["base"].to_numpy(), top["score"].to_numpy()))
+        HashIndex(top["hash"].to_numpy(np.int64).view(np.uint64)),
+        [counts > 0, np.log10(base_share(counts, total, distinct)), *[top[c].to_numpy() for c in columns]]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, known, base, score = shared.value
+        index, values = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for start, stop, data, offsets in text_slices(batch["text"]):
@@ -276,27 +330,38 @@ def score_documents(docs: DataFrame, training: Column, pieces: Pieces, frequent_
                 hashes, owner, n = found.hashes(), found.owners(), stop - start
                 at = index.find(hashes)
                 here = at >= 0
-                per_text = [np.bincount(owner[here], v[at[here]], minlength=n).astype(float) for v in (known, base, score)]
+                known, *sums = [np.bincount(owner[here], v[at[here]], minlength=n).astype(float) for v in values]
                 rare = hashes[~here]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~here], minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + n)), batch["doc_id"].slice(start, n), pa.array(found.counts.astype(np.int64)), pa.array(per_text[0].astype(np.int64)),
-                     pa.array(per_text[1]), pa.array(per_text[2]), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare.view(np.int64)))],
-                    ["row", "doc_id", "words", "known", "base", "score", "rare"])
+                    [pa.array(np.arange(row, row + n)), batch["doc_id"].slice(start, n), pa.array(found.counts.astype(np.int64)),
+                     pa.array(known.astype(np.int64)), *[pa.array(s) for s in sums],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(rare.view(np.int64)))],
+                    ["row", "doc_id", "words", "known", "base", *columns, "rare"])
                 row += n
 
-    partly = written(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "row long, doc_id long, words long, known long, base double, score double, rare array<long>"), "frequent-word-scores")
-    rest = partly.select("row", F.explode("rare").alias("hash")).join(scored.select("hash", "n", "base", "score"), "hash")
+    partly = written(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ", ".join(
+        ["row long", "doc_id long", "words long", "known long", "base double", *[f"{c} double" for c in columns], "rare array<long>"]
+    )), "frequent-word-scores")
+    rest = partly.select("row", F.explode("rare").alias("hash")).join(scored.select("hash", "n", *columns), "hash")
     rest = rest.groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
-    nought = F.lit(0)
-    return partly.join(rest, "row", "left").select(
-        "doc_id", (F.col("words") + 1).alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", nought) + int(texts > 0)).alias("n_known"),
+        F.count_if(F.col("n") > 0).alias("rare_known"), F.sum(F.log10(base_share(F.col("n"), total, distinct))).alias("rare_base"),
+        *[F.sum(c).alias(f"rare_{c}") for c in columns])
+
+    def whole(column: str) -> Column:
+        return F.col(column) + F.coalesce(f"rare_{column}", F.lit(0))
+
+    # The end of a text and the share of each language are the same for all texts.
+    ends = word_scores(texts[:, None], np.zeros((languages, 1)), own_total, own_distinct)[:, 0]
+    common = ends + np.log10(np.maximum(texts, 1) / max(1, texts.sum()))
+    by_language = partly.join(rest, "row", "left").select(
+        "doc_id", (F.col("words") + 1).alias("n_tokens"), (whole("known") + int(texts.sum() > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", nought) + float(end[0][0])).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", nought) + float(end[1][0])).alias("score"))
+        (whole("base") + math.log10(base_share(int(texts.sum()), total, distinct))).alias("base_score"),
+        F.array(*[whole(c) + float(x) for c, x in zip(columns, common)]).alias("scores"))
+    best = F.array_max("scores")
+    others = F.aggregate("scores", F.lit(0.0), lambda sum_, score: sum_ + F.pow(F.lit(10.0), score - best))
+    return by_language.withColumn("score", best + F.log10(others)).drop("scores")
 
 
 def held_out() -> Column:
@@ -306,5 +371,5 @@ def held_out() -> Column:
 
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     """Scores of every document, learned from those that are not held out."""
-    scored = score_documents(read(spark, root, "documents"), ~held_out(), vocabulary_pieces())
+    scored = score_documents(read(spark, root, "documents"), ~held_out(), vocabulary_pieces(), lang=F.col("lang"))
     return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
