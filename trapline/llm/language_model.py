@@ -293,6 +293,18 @@ def score_words(words: DataFrame, pieces: Pieces, total: np.ndarray, distinct: n
         run, ", ".join(["hash long", "seen long", "n long", *[f"{c} float" for c in columns]]))
 
 
+def most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``seen``, at most ``limit``, all those that share a level or none.
+
+    Levels grow by a twentieth, so there are few of them to count, and only the chosen rows travel.
+    """
+    level = F.floor(16 * F.log2("seen"))
+    sizes = sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True)
+    held = np.cumsum([n for _, n in sizes])
+    chosen = [at for (at, _), total in zip(sizes, held) if total <= limit]
+    return words.filter(level >= chosen[-1]) if chosen else words.limit(0)
+
+
 def score_documents(
     docs: DataFrame, training: Column, pieces: Pieces, frequent_words: int = FREQUENT_WORDS, lang: Column | None = None
 ) -> DataFrame:
@@ -315,10 +327,10 @@ def score_documents(
     pieces = fit_pieces(words, Pieces(pieces.pieces, np.repeat(pieces.weights[:1], languages, axis=0)))
     scored = written(score_words(words, pieces, own_total, own_distinct), "word-scores")
     columns = [f"score_{i}" for i in range(languages)]
-    top = scored.orderBy(F.desc("seen"), "hash").limit(frequent_words).drop("seen").toPandas()
+    top = most_frequent(scored, frequent_words).drop("seen").toArrow()
     counts = top["n"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast((
-        HashIndex(top["hash"].to_numpy(np.int64).view(np.uint64)),
+        HashIndex(top["hash"].to_numpy().view(np.uint64)),
         [counts > 0, np.log10(base_share(counts, total, distinct)), *[top[c].to_numpy() for c in columns]]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
