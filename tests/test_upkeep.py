@@ -36,6 +36,18 @@ def test_attackers_missing_from_the_table_are_found_once_and_rebuilt(spark):
     assert [tuple(r) for r in rows] == [(7, "0.0.0.7", ts(1), ts(6), "", "", 1, 2)]
 
 
+def test_date_audit_checks_parents_without_attempts_on_request(spark):
+    rows = [(1, 7, ts(1), ts(2), "t", 1), (2, 7, ts(5), ts(6), "t", 0), (3, 7, None, None, "t", 0), (4, 7, ts(9), ts(9), "t", 1)]
+    sessions = spark.createDataFrame(rows, schemas.SESSIONS)
+    attempts = spark.createDataFrame([attempt(1, 7, 1, 1), attempt(2, 7, 4, 9)], schemas.ATTEMPTS)
+
+    def found(**options):
+        return [r["id"] for r in audit.audit_dates(sessions, attempts, "session", **options).orderBy("id").collect()]
+
+    assert found() == [1]
+    assert found(include_empty=True) == [1, 2]
+
+
 def test_activity_by_hour_is_zero_filled_and_counts_attackers_once(spark):
     rows = [attempt(1, 7, 1, 0), attempt(2, 7, 1, 60), attempt(3, 8, 2, 10), attempt(4, 7, 3, 7200, "other")]
     found = reports.attacker_activity_by_hour_target(spark.createDataFrame(rows, schemas.ATTEMPTS)).collect()

@@ -6,7 +6,7 @@ small aggregate to the parent table, never the other way round.
 
 By default a parent with no attempts is not checked and a NULL counter is
 never reported (``include_empty=True`` checks both, with null-safe
-comparison).
+comparison). Repairs never change a parent with no attempts.
 """
 
 from __future__ import annotations
@@ -79,12 +79,12 @@ def _second(col: str) -> F.Column:
     return F.date_trunc("second", F.col(col))
 
 
-def audit_dates(parents: DataFrame, attempts: DataFrame, kind: str, activity: DataFrame | None = None) -> DataFrame:
+def audit_dates(parents: DataFrame, attempts: DataFrame, kind: str, activity: DataFrame | None = None, include_empty: bool = False) -> DataFrame:
     """Parents whose stored first or last time differs from their attempts' (whole seconds, NULL-aware)."""
     _, first_col, last_col = KINDS[kind]
     activity = activity if activity is not None else attempt_activity(attempts, kind)
     joined = parents.select("id", F.col(first_col).alias("stored_first"), F.col(last_col).alias("stored_last")).join(
-        activity.select("id", "computed_first", "computed_last"), "id"
+        activity.select("id", "computed_first", "computed_last"), "id", "left" if include_empty else "inner"
     )
     differs = ~_second("stored_first").eqNullSafe(_second("computed_first")) | ~_second("stored_last").eqNullSafe(
         _second("computed_last")
