@@ -123,6 +123,15 @@ def test_terms_that_give_an_entity_away_are_hidden_with_it(spark):
     assert clean[10]["text"] == texts[9]
 
 
+def test_telling_terms_are_hidden_in_the_whole_text(spark):
+    # Made-up address and name: the name stands in the heading and the signature, never near the address.
+    texts = [f"Zorblatt é\n{prose(i, 30)} jo@mail.example.com {prose(i + 50, 30)}\nyours, ZORBLATT" for i in range(3)]
+    docs = documents(spark, texts + [prose(i) for i in range(100, 140)])
+    clean = by_id(personal_data.redact(docs, personal_data.find_personal_data(docs)))
+    for i in (1, 2, 3):
+        assert "zorblatt" not in clean[i]["text"].lower()
+
+
 def test_card_and_phone_checks():
     # The standard test number of a payment network, and a number from the range reserved for fiction.
     assert personal_data.find_spans("pay 4111 1111 1111 1111 now") == [("card", 4, 23)]

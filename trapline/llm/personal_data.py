@@ -1,12 +1,13 @@
-"""Personal data in documents, and the words around it that would give it away.
+"""Personal data in documents, and the words in them that would give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Hiding those is not enough where a nearby word names the same person: if a rare
-term keeps appearing beside one address, reading the term reveals the address.
+Hiding those is not enough where another word names the same person: if a rare
+term keeps appearing in the documents that hold one address, reading the term
+reveals the address, wherever in the text it stands.
 Corpus co-occurrence measures that. The pointwise mutual information of a term and
 an entity, divided by the information that the entity itself carries, is the share
 of it that the term discloses. Terms above one threshold are generalised, those
-above a higher one are removed.
+above a higher one are removed, at every place in the documents that hold the entity.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,16 @@ from trapline.llm.wordarrays import ALPHANUMERIC, split_words, text_slices, word
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "generalised", "removed"]
-# Words on either side of personal data that are checked for disclosure.
-NEAR_WORDS = 5
-# A term must stand beside the entity in this many different passages; copies of one passage count once.
-MIN_PASSAGES = 2
+# A term must share this many documents with the entity.
+MIN_DOCUMENTS = 2
+# Natural log of how much likelier the shared documents are than by chance: 3 is about 20 times.
+LEAST_EVIDENCE = 3.0
 GENERALISE_FROM = 0.5
 REMOVE_FROM = 0.8
 
+# Pairs of entity and term handed on together.
+PAIRS_AT_ONCE = 1 << 18
+
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Possessive runs and the look-behind change no match: they only stop hopeless retries within one run of digits.
@@ -39,7 +44,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
-_WORD = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans({c: c + 32 for c in range(ord("A"), ord("Z") + 1)})
 
 
@@ -78,42 +82,31 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _nearby(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Words beside each span, with hashes of the word, the entity and the passage."""
-    out = []
-    inside = sorted((s, e) for _, s, e in spans)
-    for kind, start, end in spans:
-        entity = _NOT_DIGIT.sub("", text[start:end]) if kind in ("card", "phone") else text[start:end].translate(_LOWER)
-        # The words before are searched in a stretch that holds them unless they are very long.
-        left = list(_WORD.finditer(text, max(0, start - 40 * NEAR_WORDS), start))[-NEAR_WORDS:]
-        right = [m for m, _ in zip(_WORD.finditer(text, end), range(NEAR_WORDS))]
-        words = [m for m in left + right if not any(s < m.end() and m.start() < e for s, e in inside)]
-        terms = [m[0].translate(_LOWER) for m in words]
-        if terms:
-            hashes = word_hashes([*terms, f"{kind}:{entity}", " ".join(terms)]).view(np.int64).tolist()
-            out += [{"entity": hashes[-2], "passage": hashes[-1], "term": h, "start": m.start(), "end": m.end()}
-                    for h, m in zip(hashes, words)]
-    return out
+def _entities(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
+    """Hashes of the different addresses and numbers that the spans name."""
+    names = {f"{kind}:" + (_NOT_DIGIT.sub("", text[s:e]) if kind in ("card", "phone") else text[s:e].translate(_LOWER)) for kind, s, e in spans}
+    return word_hashes(sorted(names)).view(np.int64).tolist()
 
 
 _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-_NEAR = pa.list_(pa.struct([(n, pa.int64()) for n in ("entity", "passage", "term", "start", "end")]))
-FOUND = ("doc_id long, spans array<struct<kind: string, start: long, end: long>>, "
-         "near array<struct<entity: long, passage: long, term: long, start: long, end: long>>")
+FOUND = "doc_id long, spans array<struct<kind: string, start: long, end: long>>, entities array<long>, text string"
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans, near)``: pattern matches of every text, and the words beside them."""
+    """``(doc_id, spans, entities, text)``: pattern matches of every text; ``text`` is null where there are none."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near = [], []
+            spans, entities, texts = [], [], []
             for value in batch["text"]:
                 text = value.as_py() or ""
                 found = find_spans(text)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in found])
-                near.append(_nearby(text, found) if found else [])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, _SPAN), pa.array(near, _NEAR)], ["doc_id", "spans", "near"])
+                entities.append(_entities(text, found) if found else [])
+                texts.append(text if found else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(spans, _SPAN), pa.array(entities, pa.list_(pa.int64())), pa.array(texts, pa.string())],
+                ["doc_id", "spans", "entities", "text"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, FOUND)
 
@@ -135,17 +128,114 @@ def count_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return held.groupBy("term").agg(F.count(F.lit(1)).alias("documents")).join(terms.select("term").distinct(), "term", "left_semi")
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``(entity, term, disclosure)``: the share of an entity's information that a term beside it reveals."""
-    together = near.groupBy("entity", "term").agg(F.count_distinct("passage").alias("together")).filter(
-        F.col("together") >= MIN_PASSAGES)
-    entities = near.groupBy("entity").agg(F.count_distinct("passage").alias("passages"))
-    counted = count_documents(docs, together)
-    n = docs.count()
-    information = F.log(F.lit(float(max(n, 2))) / F.col("passages"))
-    mutual = F.log(F.col("together") * float(max(n, 2)) / (F.col("documents") * F.col("passages")))
-    return together.join(entities, "entity").join(counted, "term").filter(information > 0).select(
-        "entity", "term", F.least(F.lit(1.0), mutual / information).alias("disclosure"))
+def _known_entities(batch: pa.RecordBatch, known: np.ndarray) -> list[np.ndarray]:
+    """The entities of each text that may be in the filter ``known``."""
+    own = [np.array(e, np.int64) for e in batch["entities"].to_pylist()]
+    return [e[matches(known, e)] for e in own]
+
+
+def terms_of_holders(holders: DataFrame, entities: Broadcast) -> DataFrame:
+    """``(term)``: the words of texts that hold one of the entities, those found in at least ``MIN_DOCUMENTS`` of them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            holds = np.array([len(e) > 0 for e in _known_entities(batch, entities.value)], bool)
+            for _, _, data, offsets in text_slices(batch["text"].filter(pa.array(holds))):
+                words = split_words(data, offsets, ALPHANUMERIC)
+                found = np.unique(np.column_stack([words.hashes().view(np.int64), words.owners()]), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0])], ["term"])
+
+    found = holders.select("entities", "text").mapInArrow(run, "term long")
+    return found.groupBy("term").count().filter(F.col("count") >= MIN_DOCUMENTS).select("term")
+
+
+def count_together(holders: DataFrame, entities: Broadcast, terms: Broadcast) -> DataFrame:
+    """``(entity, term, together)``: how many documents hold both."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = _known_entities(batch, entities.value)
+            for start, _, data, offsets in text_slices(batch["text"]):
+                words = split_words(data, offsets, ALPHANUMERIC)
+                hashes = words.hashes()
+                hit = matches(terms.value, hashes)
+                pairs, size = [], 0
+                for i, (a, b) in enumerate(zip(words.first, words.first[1:]), start):
+                    found = np.unique(hashes[a:b][hit[a:b]]).view(np.int64)
+                    for entity in own[i] if len(found) else []:
+                        pairs.append((np.full(len(found), entity), found))
+                        size += len(found)
+                        if size >= PAIRS_AT_ONCE:
+                            yield _pairs(pairs)
+                            pairs, size = [], 0
+                if pairs:
+                    yield _pairs(pairs)
+
+    found = holders.select("entities", "text").mapInArrow(run, "entity long, term long")
+    return found.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+
+
+def _pairs(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*pairs)], ["entity", "term"])
+
+
+def disclosing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(entity, term, disclosure)``: the share of an entity's information that a term in its documents reveals.
+
+    Only shares from ``GENERALISE_FROM`` on are given, and only where chance would hardly bring the two together so often.
+    """
+    n = float(max(docs.count(), 2))
+    entities = holders.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("holding")).filter(
+        F.col("holding") >= MIN_DOCUMENTS)
+    known = build_filter(entities, "entity")
+    counted = written(count_documents(docs, written(terms_of_holders(holders, known), "holder-terms")), "term-documents")
+    # A term in more documents than this cannot reach the threshold, even if it stands in all that hold the entity.
+    most = n * ((entities.agg(F.max("holding")).first()[0] or 0) / n) ** GENERALISE_FROM
+    rare = counted.filter(F.col("documents") <= most * (1 + 1e-9))
+    together = count_together(holders, known, build_filter(rare, "term")).filter(F.col("together") >= MIN_DOCUMENTS)
+    information = F.log(n / F.col("holding"))
+    mutual = F.log(F.col("together") * n / (F.col("documents") * F.col("holding")))
+    apart = F.col("documents") - F.col("together")
+    # Log-likelihood ratio of the term's documents: with the entity as often as seen, against as often as in any document.
+    evidence = F.col("together") * mutual + F.when(apart > 0, apart * F.log(apart / F.col("documents") / (1 - F.col("holding") / n))).otherwise(0)
+    return together.join(entities, "entity").join(rare, "term").filter((information > 0) & (evidence >= LEAST_EVIDENCE)).select(
+        "entity", "term", F.least(F.lit(1.0), mutual / information).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE_FROM)
+
+
+def _outside(spans: list[dict], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """True for the ranges that overlap none of the spans."""
+    spans = sorted((s["start"], s["end"]) for s in spans)
+    reach = np.maximum.accumulate([0, *[e for _, e in spans]])
+    return reach[np.searchsorted([s for s, _ in spans], ends)] <= starts
+
+
+def locate_terms(holders: DataFrame, telling: DataFrame) -> DataFrame:
+    """``(doc_id, entity, term, start, end)``: every place of a telling term in the texts that hold its entity, outside their spans."""
+    entities, terms = build_filter(telling, "entity"), build_filter(telling, "term")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, spans = _known_entities(batch, entities.value), batch["spans"].to_pylist()
+            for first, _, data, offsets in text_slices(batch["text"]):
+                words = split_words(data, offsets, ALPHANUMERIC)
+                hashes = words.hashes()
+                hit = matches(terms.value, hashes)
+                # Code points before each byte.
+                before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
+                    at = a + np.flatnonzero(hit[a:b])
+                    if not len(at) or not len(own[first + i]):
+                        continue
+                    starts, ends = before[words.starts[at]] - before[offsets[i]], before[words.ends[at]] - before[offsets[i]]
+                    free = _outside(spans[first + i], starts, ends)
+                    term, starts, ends = hashes[at[free]].view(np.int64), starts[free], ends[free]
+                    for entity in own[first + i]:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([batch["doc_id"][first + i].as_py()] * len(term), pa.int64()), pa.array(np.full(len(term), entity)),
+                             pa.array(term), pa.array(starts), pa.array(ends)], ["doc_id", "entity", "term", "start", "end"])
+
+    places = holders.select("doc_id", "spans", "entities", "text").mapInArrow(run, "doc_id long, entity long, term long, start long, end long")
+    return places.join(telling, ["entity", "term"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -155,11 +245,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     columns are ignored. Document ids are taken to be unique.
     """
     found = written(scan(docs), "personal-data")
-    near = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    telling = disclosing_terms(docs, near).filter(F.col("disclosure") >= GENERALISE_FROM)
+    holders = found.filter("text is not null")
+    telling = written(disclosing_terms(docs, holders), "telling-terms")
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("generalised")
-    # A word beside two entities keeps the stricter of its kinds.
-    words = near.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
+    # A word that discloses two entities keeps the stricter of its kinds.
+    words = locate_terms(holders, telling).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
     added = words.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
     return found.select("doc_id", "spans").join(added, "doc_id", "left").select(
         "doc_id", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
