@@ -132,6 +132,17 @@ def test_telling_terms_are_hidden_in_the_whole_text(spark):
         assert "zorblatt" not in clean[i]["text"].lower()
 
 
+def test_copies_neither_hide_nor_make_telling_terms(spark):
+    # Made-up addresses and names: one contact line in many documents, one in two texts with many copies, one in copies of one text.
+    texts = [f"{prose(i, 20)}\nask zorblatt jo@mail.example.com today" for i in range(8)]
+    texts += [f"{prose(i, 20)} quimby {prose(i + 9, 9)} al@mail.example.com" for i in (20, 21) for _ in range(20)]
+    texts += [f"{prose(30, 20)} wexford di@mail.example.com"] * 20 + [prose(i) for i in range(100, 160)]
+    docs = documents(spark, texts)
+    clean = by_id(personal_data.redact(docs, personal_data.find_personal_data(docs)))
+    left = " ".join(r["text"] for r in clean.values())
+    assert "zorblatt" not in left and "quimby" not in left and left.count("wexford") == 20
+
+
 def test_card_and_phone_checks():
     # The standard test number of a payment network, and a number from the range reserved for fiction.
     assert personal_data.find_spans("pay 4111 1111 1111 1111 now") == [("card", 4, 23)]

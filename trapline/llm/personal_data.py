@@ -27,7 +27,7 @@ from trapline.llm.wordarrays import ALPHANUMERIC, split_words, text_slices, word
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "generalised", "removed"]
-# A term must share this many documents with the entity.
+# A term must share this many documents with the entity; exact copies of a text count as one document everywhere.
 MIN_DOCUMENTS = 2
 # Natural log of how much likelier the shared documents are than by chance: 3 is about 20 times.
 LEAST_EVIDENCE = 3.0
@@ -89,11 +89,14 @@ def _entities(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
 
 
 _SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-FOUND = "doc_id long, spans array<struct<kind: string, start: long, end: long>>, entities array<long>, text string"
+FOUND = "doc_id long, spans array<struct<kind: string, start: long, end: long>>, entities array<long>, text string, copy long"
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans, entities, text)``: pattern matches of every text; ``text`` is null where there are none."""
+    """``(doc_id, spans, entities, text, copy)``: pattern matches of every text; ``text`` is null where there are none.
+
+    ``copy`` is the same for equal texts.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,27 +108,44 @@ def scan(docs: DataFrame) -> DataFrame:
                 entities.append(_entities(text, found) if found else [])
                 texts.append(text if found else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(spans, _SPAN), pa.array(entities, pa.list_(pa.int64())), pa.array(texts, pa.string())],
-                ["doc_id", "spans", "entities", "text"])
+                [batch["doc_id"], pa.array(spans, _SPAN), pa.array(entities, pa.list_(pa.int64())), pa.array(texts, pa.string()),
+                 batch["copy"]], ["doc_id", "spans", "entities", "text", "copy"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _copy()).mapInArrow(run, FOUND)
+
+
+def _copy() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("copy")
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, FOUND)
+def _count_texts(rows: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, n)``: different texts by key, from ``(*keys, copy)`` with a row per document; ``copy`` is null for texts without copies."""
+    once = rows.groupBy(*keys, "copy").agg(F.count(F.lit(1)).alias("n"))
+    return once.groupBy(*keys).agg(F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("n"))
 
 
-def count_documents(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def _copies(values: np.ndarray, repeated: np.ndarray) -> pa.Array:
+    """``copy`` for texts that may have copies, else null, so that most rows add up before they travel."""
+    return pa.array(values, mask=~matches(repeated, values))
+
+
+def count_documents(docs: DataFrame, terms: DataFrame, repeated: Broadcast) -> DataFrame:
     """``(term, documents)``: how many of all documents hold each of the given terms."""
     known = build_filter(terms, "term")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch["text"]):
+            copies = batch["copy"].to_numpy()
+            for start, end, data, offsets in text_slices(batch["text"]):
                 words = split_words(data, offsets, ALPHANUMERIC)
                 hashes = words.hashes()
                 hit = matches(known.value, hashes)
                 found = np.unique(np.column_stack([hashes[hit].view(np.int64), words.owners()[hit]]), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0])], ["term"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[:, 0]), _copies(copies[start:end][found[:, 1]], repeated.value)], ["term", "copy"])
 
-    held = docs.select(F.col("text").cast("string")).mapInArrow(run, "term long")
-    return held.groupBy("term").agg(F.count(F.lit(1)).alias("documents")).join(terms.select("term").distinct(), "term", "left_semi")
+    held = docs.select(F.col("text").cast("string"), _copy()).mapInArrow(run, "term long, copy long")
+    return _count_texts(held, "term").withColumnRenamed("n", "documents").join(terms.select("term").distinct(), "term", "left_semi")
 
 
 def _known_entities(batch: pa.RecordBatch, known: np.ndarray) -> list[np.ndarray]:
@@ -149,12 +169,12 @@ def terms_of_holders(holders: DataFrame, entities: Broadcast) -> DataFrame:
     return found.groupBy("term").count().filter(F.col("count") >= MIN_DOCUMENTS).select("term")
 
 
-def count_together(holders: DataFrame, entities: Broadcast, terms: Broadcast) -> DataFrame:
+def count_together(holders: DataFrame, entities: Broadcast, terms: Broadcast, repeated: Broadcast) -> DataFrame:
     """``(entity, term, together)``: how many documents hold both."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _known_entities(batch, entities.value)
+            own, copies = _known_entities(batch, entities.value), _copies(batch["copy"].to_numpy(), repeated.value).to_pylist()
             for start, _, data, offsets in text_slices(batch["text"]):
                 words = split_words(data, offsets, ALPHANUMERIC)
                 hashes = words.hashes()
@@ -163,7 +183,7 @@ def count_together(holders: DataFrame, entities: Broadcast, terms: Broadcast) ->
                 for i, (a, b) in enumerate(zip(words.first, words.first[1:]), start):
                     found = np.unique(hashes[a:b][hit[a:b]]).view(np.int64)
                     for entity in own[i] if len(found) else []:
-                        pairs.append((np.full(len(found), entity), found))
+                        pairs.append((pa.array(np.full(len(found), entity)), pa.array(found), pa.array([copies[i]] * len(found), pa.int64())))
                         size += len(found)
                         if size >= PAIRS_AT_ONCE:
                             yield _pairs(pairs)
@@ -171,28 +191,31 @@ def count_together(holders: DataFrame, entities: Broadcast, terms: Broadcast) ->
                 if pairs:
                     yield _pairs(pairs)
 
-    found = holders.select("entities", "text").mapInArrow(run, "entity long, term long")
-    return found.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+    found = holders.select("entities", "text", "copy").mapInArrow(run, "entity long, term long, copy long")
+    return _count_texts(found, "entity", "term").withColumnRenamed("n", "together")
 
 
-def _pairs(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*pairs)], ["entity", "term"])
+def _pairs(pairs: list[tuple[pa.Array, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(column) for column in zip(*pairs)], ["entity", "term", "copy"])
 
 
-def disclosing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
+def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``(entity, term, disclosure)``: the share of an entity's information that a term in its documents reveals.
 
     Only shares from ``GENERALISE_FROM`` on are given, and only where chance would hardly bring the two together so often.
     """
-    n = float(max(docs.count(), 2))
-    entities = holders.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("holding")).filter(
-        F.col("holding") >= MIN_DOCUMENTS)
+    copies = found.groupBy("copy").count()
+    n = float(max(copies.count(), 2))
+    repeated = build_filter(copies.filter(F.col("count") > 1), "copy")
+    holders = found.filter("text is not null")
+    entities = holders.select(F.explode("entities").alias("entity"), "copy").distinct().groupBy("entity").agg(
+        F.count(F.lit(1)).alias("holding")).filter(F.col("holding") >= MIN_DOCUMENTS)
     known = build_filter(entities, "entity")
-    counted = written(count_documents(docs, written(terms_of_holders(holders, known), "holder-terms")), "term-documents")
+    counted = written(count_documents(docs, written(terms_of_holders(holders, known), "holder-terms"), repeated), "term-documents")
     # A term in more documents than this cannot reach the threshold, even if it stands in all that hold the entity.
     most = n * ((entities.agg(F.max("holding")).first()[0] or 0) / n) ** GENERALISE_FROM
     rare = counted.filter(F.col("documents") <= most * (1 + 1e-9))
-    together = count_together(holders, known, build_filter(rare, "term")).filter(F.col("together") >= MIN_DOCUMENTS)
+    together = count_together(holders, known, build_filter(rare, "term"), repeated).filter(F.col("together") >= MIN_DOCUMENTS)
     information = F.log(n / F.col("holding"))
     mutual = F.log(F.col("together") * n / (F.col("documents") * F.col("holding")))
     apart = F.col("documents") - F.col("together")
@@ -245,11 +268,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     columns are ignored. Document ids are taken to be unique.
     """
     found = written(scan(docs), "personal-data")
-    holders = found.filter("text is not null")
-    telling = written(disclosing_terms(docs, holders), "telling-terms")
+    telling = written(disclosing_terms(docs, found), "telling-terms")
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("generalised")
     # A word that discloses two entities keeps the stricter of its kinds.
-    words = locate_terms(holders, telling).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
+    words = locate_terms(found.filter("text is not null"), telling).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
     added = words.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
     return found.select("doc_id", "spans").join(added, "doc_id", "left").select(
         "doc_id", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
