@@ -209,6 +209,14 @@ def test_words_of_a_language_make_its_texts_likelier(spark):
     assert all(apart[i]["base_score"] == pytest.approx(together[i]["base_score"]) for i in range(200))
 
 
+def test_long_unseen_words_cost_by_their_length(spark):
+    # Made-up runs without spaces, as in Chinese or encoded data.
+    texts = [prose(i) for i in range(20)] + ["日本語" * 300, "日本語" * 600, "日本語" * 1200]
+    got = by_id(language_model.score_documents(documents(spark, texts), F.col("doc_id") <= 20, language_model.vocabulary_pieces()))
+    short, middle, long = (got[i]["score"] for i in (21, 22, 23))
+    assert long < middle < short < -300 and (long - middle) / (middle - short) == pytest.approx(2, rel=0.01)
+
+
 def test_lattice_sums_all_segmentations():
     chances = {b" ": 0.1, b"a": 0.2, b"b": 0.3, b" a": 0.15, b"ab": 0.25}
     pieces = language_model.Pieces(list(chances), np.log([list(chances.values())]))

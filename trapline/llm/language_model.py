@@ -36,6 +36,7 @@ from trapline.llm.wordarrays import NON_SPACE, RangeHashes, split_words, text_bu
 BASE_WEIGHT = 0.1
 DISCOUNT = 0.75
 ROUNDS = 2
+UNSPELLED = -300 * math.log(10)
 # Languages with counts of their own. Rarer ones, and texts without a label, count with the most common one.
 LANGUAGES = 8
 # Words looked up on the executors, without a join.
@@ -268,10 +269,14 @@ def base_share(n, total: int, distinct: int):
 
 
 def word_scores(n: np.ndarray, spelled: np.ndarray, total: np.ndarray, distinct: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """log10 probabilities, by language and token: counts are discounted, with the lattice behind."""
+    """log10 probabilities, by language and token: counts are discounted, with the lattice behind.
+
+    ``spelled`` is the lattice's natural-log probability. Long words are far below what a plain probability can hold.
+    """
     size = np.maximum(total, 1)[:, None]
     left = np.where(total > 0, discount * distinct / np.maximum(total, 1), 1.0)[:, None]
-    return np.log10(np.maximum(np.maximum(n - discount, 0) / size + left * spelled, 1e-300))
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(np.maximum(n - discount, 0) / size), np.log(left) + spelled) / math.log(10)
 
 
 def score_words(words: DataFrame, pieces: Pieces, total: np.ndarray, distinct: np.ndarray, discount: float = DISCOUNT) -> DataFrame:
@@ -284,7 +289,7 @@ def score_words(words: DataFrame, pieces: Pieces, total: np.ndarray, distinct: n
             n = _by_language(batch["n"], languages)
             data, offsets = text_buffers(batch["word"])
             hashes = RangeHashes(data[offsets[0]:offsets[-1]]).of(offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
-            scores = word_scores(n, np.exp(shared.value.log_probability(batch["word"])), total, distinct, discount)
+            scores = word_scores(n, shared.value.log_probability(batch["word"]), total, distinct, discount)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), batch["seen"], pa.array(n.sum(axis=0)), *[pa.array(s.astype(np.float32)) for s in scores]],
                 ["hash", "seen", "n", *columns])
@@ -363,8 +368,9 @@ def score_documents(
     def whole(column: str) -> Column:
         return F.col(column) + F.coalesce(f"rare_{column}", F.lit(0))
 
-    # The end of a text and the share of each language are the same for all texts.
-    ends = word_scores(texts[:, None], np.zeros((languages, 1)), own_total, own_distinct)[:, 0]
+    # The end of a text and the share of each language are the same for all texts. No pieces spell the end;
+    # without any training text it gets a fixed, very low probability.
+    ends = word_scores(texts[:, None], np.full((languages, 1), UNSPELLED), own_total, own_distinct)[:, 0]
     common = ends + np.log10(np.maximum(texts, 1) / max(1, texts.sum()))
     by_language = partly.join(rest, "row", "left").select(
         "doc_id", (F.col("words") + 1).alias("n_tokens"), (whole("known") + int(texts.sum() > 0)).alias("n_known"),
