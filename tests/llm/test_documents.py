@@ -176,6 +176,19 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert got[998]["lang_pred"] == got[997]["lang_pred"] == "und"
 
 
+def test_languages_in_any_script(spark):
+    # Made-up words: syllables of each script in random order.
+    first = {"am": 0x1210, "gu": 0xA95, "km": 0x1780, "te": 0xC15, "ii": 0xA000, "osa": 0x104B0}
+    rng = random.Random(2)
+    rows = [(i, " ".join("".join(chr(first[lang] + rng.randrange(16)) for _ in range(4)) for _ in range(30)) + " ok the", lang)
+            for i in range(120) for lang in [[*first][i % 6]]]
+    docs = spark.createDataFrame(rows + [(i, prose(i), "en") for i in range(200, 220)], "doc_id long, text string, lang string")
+    got = by_id(language_id.identify(docs, language_id.train(docs.filter("doc_id < 60 or doc_id >= 200"))))
+    assert all(got[i]["lang_pred"] == lang and got[i]["score"] > 0.9 for i, _, lang in rows)
+    only_english = by_id(language_id.identify(docs, language_id.train(docs.filter("lang = 'en'"))))
+    assert {only_english[i]["lang_pred"] for i, _, _ in rows} == {"und"}
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -49,14 +49,60 @@ SCRIPT_RANGES = [
     ("Thai", [(0xE00, 0xE7F)]),
     ("Georgian", [(0x10C0, 0x10FF)]),
     ("Kana", [(0x3040, 0x30FF)]),
-    ("Han", [(0x3400, 0x9FFF)]),
+    ("Han", [(0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)]),
     ("Hangul", [(0xAC00, 0xD7A3)]),
+    ("Syriac", [(0x700, 0x73F)]),
+    ("Thaana", [(0x780, 0x7BF)]),
+    ("N'Ko", [(0x7C0, 0x7FF)]),
+    ("Gurmukhi", [(0xA00, 0xA7F)]),
+    ("Gujarati", [(0xA80, 0xAFF)]),
+    ("Oriya", [(0xB00, 0xB7F)]),
+    ("Telugu", [(0xC00, 0xC7F)]),
+    ("Kannada", [(0xC80, 0xCFF)]),
+    ("Malayalam", [(0xD00, 0xD7F)]),
+    ("Sinhala", [(0xD80, 0xDFF)]),
+    ("Lao", [(0xE80, 0xEFF)]),
+    ("Tibetan", [(0xF00, 0xFFF)]),
+    ("Burmese", [(0x1000, 0x107F)]),
+    ("Ethiopic", [(0x1200, 0x137F), (0x2D80, 0x2DBF)]),
+    ("Cherokee", [(0x1380, 0x13FF), (0xAB80, 0xABBF)]),
+    ("Canadian syllabics", [(0x1400, 0x167F), (0x18C0, 0x18FF)]),
+    ("Khmer", [(0x1780, 0x17FF)]),
+    ("Mongolian", [(0x1800, 0x18BF)]),
+    ("Limbu", [(0x1900, 0x193F)]),
+    ("Tai Le", [(0x1940, 0x197F)]),
+    ("New Tai Lue", [(0x1980, 0x19DF)]),
+    ("Buginese", [(0x1A00, 0x1A1F)]),
+    ("Tai Tham", [(0x1A40, 0x1ABF)]),
+    ("Balinese", [(0x1B00, 0x1B7F)]),
+    ("Sundanese", [(0x1B80, 0x1BBF)]),
+    ("Batak", [(0x1BC0, 0x1BFF)]),
+    ("Lepcha", [(0x1C00, 0x1C3F)]),
+    ("Ol Chiki", [(0x1C40, 0x1C7F)]),
+    ("Tifinagh", [(0x2D00, 0x2D7F)]),
+    ("Bopomofo", [(0x3100, 0x312F)]),
+    ("Yi", [(0xA000, 0xA4BF)]),
+    ("Lisu", [(0xA4C0, 0xA4FF)]),
+    ("Vai", [(0xA500, 0xA63F)]),
+    ("Bamum", [(0xA6C0, 0xA6FF)]),
+    ("Sylheti", [(0xA800, 0xA82F)]),
+    ("Saurashtra", [(0xA880, 0xA8BF)]),
+    ("Kayah Li", [(0xA900, 0xA92F)]),
+    ("Javanese", [(0xA980, 0xA9DF)]),
+    ("Cham", [(0xAA00, 0xAA3F)]),
+    ("Tai Viet", [(0xAA80, 0xAABF)]),
+    ("Meetei", [(0xABC0, 0xABFF)]),
+    ("Chakma", [(0x11000, 0x11FFF)]),
+    ("Adlam", [(0x1E000, 0x1EFFF)]),
+    # Letters of all remaining scripts share one class; symbols have none.
+    ("other", []),
 ]
+OTHER_RANGES = [(0x800, 0x1FFF), (0x2C00, 0x2FFF), (0xA000, 0xABFF), (0x10000, 0x1EFFF)]
 
 
 def _script_table() -> np.ndarray:
     """Script bit of a character by the first two bytes of its UTF-8 form; these tell blocks of 64 apart."""
-    table = np.zeros(1 << 16, dtype=np.uint16)
+    table = np.zeros(1 << 16, dtype=np.int64)
     for bit, (_, ranges) in enumerate(SCRIPT_RANGES):
         for first, last in ranges:
             for code in range(first, last + 1):
@@ -65,6 +111,10 @@ def _script_table() -> np.ndarray:
                     table[lead[0] << 8:(lead[0] + 1) << 8] = 1 << bit
                 else:
                     table[lead[0] << 8 | lead[1]] = 1 << bit
+    for code in (code for first, last in OTHER_RANGES for code in range(first, last + 1) if chr(code).isalpha()):
+        lead = chr(code).encode()
+        if not table[lead[0] << 8 | lead[1]]:
+            table[lead[0] << 8 | lead[1]] = 1 << len(SCRIPT_RANGES) - 1
     return table
 
 
@@ -86,7 +136,7 @@ def _prepare(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
     if not len(words.starts):
         return words, buckets, np.zeros(0, np.int64)
     # reduceat runs on to the next word, over bytes that belong to no script.
-    return words, buckets, np.bitwise_or.reduceat(SCRIPTS[pairs], words.starts).astype(np.int64)
+    return words, buckets, np.bitwise_or.reduceat(SCRIPTS[pairs], words.starts)
 
 
 @dataclass
@@ -97,6 +147,10 @@ class LanguageModel:
     grams: np.ndarray  # language x bucket
     scripts: np.ndarray  # bits per language
 
+    def foreign(self, scripts: np.ndarray) -> np.ndarray:
+        """True for words in a script that no language uses."""
+        return (scripts != 0) & ((scripts & np.bitwise_or.reduce(self.scripts)) == 0)
+
     def word_scores(self, buckets: np.ndarray, words: Words, scripts: np.ndarray) -> np.ndarray:
         """Score of every word for every language; 0 for all where no language uses the word's script."""
         scores = np.zeros((len(words.starts), len(self.languages)))
@@ -203,12 +257,19 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterat
         totals = sums[first[1:]] - sums[first[:-1]]
         single = _single(scores, first, totals, penalty) if names else np.ones(end - start, bool)
         lengths = words.ends - words.starts
+        foreign = np.concatenate([[0], np.cumsum(lengths * model.foreign(scripts))]) if names else None
+        letters_before = np.concatenate([[0], np.cumsum(lengths)])
         for i in range(end - start):
             a, b = first[i], first[i + 1]
             lettered = scripts[a:b].any() or any(c.isalpha() for c in texts[start + i].as_py() or "")
             if not names or not lettered:
                 yield UNDETERMINED, 0.0, []
                 continue
+            # Letters that no language could have written count against all of them.
+            familiar = 1 - (foreign[b] - foreign[a]) / max(1, letters_before[b] - letters_before[a])
+            if familiar < 0.5:
+                yield UNDETERMINED, 0.0, []
+                continue
             sure = np.exp(totals[i] - totals[i].max())
             sure /= sure.sum()
             if single[i] or a == b:
@@ -224,7 +285,7 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterat
                 spans = [(int(path[s]), int(words.starts[a + s]), int(words.ends[a + e - 1])) for s, e in zip(turns, ends)]
                 sure[:] = 1.0
             base = int(offsets[i])
-            yield names[k], float(share * sure[k]), [
+            yield names[k], float(familiar * share * sure[k]), [
                 {"lang": names[j], "start": s - base, "end": e - base} for j, s, e in spans]
 
 
@@ -236,7 +297,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
     ``spans`` are byte ranges of the text in UTF-8. ``score`` is the share of letters
     in the predicted language, times its probability where the text has one language.
-    A text that is null or has no letter gets ``und``, a score of 0 and no spans.
+    A text that is null, has no letter or is mostly in a script that no language of the
+    model uses gets ``und``, a score of 0 and no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans_type = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
