@@ -15,7 +15,7 @@ from trapline.llm.storage import read, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language; without any labels to learn from, only those without letters."""
     return language_id.keep_identified(docs, language_id.train(docs))
 
 

@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 TRAINING_DOCS = 3000
 # Log-likelihood that a span in another language must gain before the path changes to it.
 SWITCH_PENALTY = 20.0
-# Texts whose languages are so mixed, or so hard to tell, that none reaches this score are of no use.
+# Texts whose languages are so hard to tell that they are no surer than this are of no use.
 LEAST_SCORE = 0.35
 # A language uses a script if this share of its training words does.
 SCRIPT_SHARE = 0.01
@@ -246,8 +246,12 @@ def train(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> Langua
     return LanguageModel(languages, (likely - likely.mean(axis=0)).astype(np.float32) if languages else likely, bits)
 
 
-def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterator[tuple[str, float, list[dict]]]:
-    """``(language, score, spans)`` per text; spans are byte ranges of its UTF-8 form."""
+def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterator[tuple[str, float, list[dict], float]]:
+    """``(language, score, spans, certainty)`` per text; spans are byte ranges of its UTF-8 form.
+
+    ``certainty`` is the probability of each span's language, averaged over the letters,
+    however many languages share the text. A model without languages has no doubts about any letter.
+    """
     names = model.languages
     for start, end, data, offsets in text_slices(texts):
         words, buckets, scripts = _prepare(data, offsets)
@@ -263,18 +267,18 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterat
             a, b = first[i], first[i + 1]
             lettered = scripts[a:b].any() or any(c.isalpha() for c in texts[start + i].as_py() or "")
             if not names or not lettered:
-                yield UNDETERMINED, 0.0, []
+                yield UNDETERMINED, 0.0, [], float(lettered)
                 continue
             # Letters that no language could have written count against all of them.
             familiar = 1 - (foreign[b] - foreign[a]) / max(1, letters_before[b] - letters_before[a])
             if familiar < 0.5:
-                yield UNDETERMINED, 0.0, []
+                yield UNDETERMINED, 0.0, [], 0.0
                 continue
             sure = np.exp(totals[i] - totals[i].max())
             sure /= sure.sum()
             if single[i] or a == b:
                 k, share = int(totals[i].argmax()), 1.0
-                spans = [(k, int(offsets[i]), int(offsets[i + 1]))]
+                spans, certainty = [(k, int(offsets[i]), int(offsets[i + 1]))], sure[k]
             else:
                 path = viterbi(scores[a:b], penalty)
                 letters = np.bincount(path, lengths[a:b], minlength=len(names))
@@ -284,9 +288,13 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterat
                 ends = np.append(turns[1:], b - a)
                 spans = [(int(path[s]), int(words.starts[a + s]), int(words.ends[a + e - 1])) for s, e in zip(turns, ends)]
                 sure[:] = 1.0
+                each = sums[a + ends] - sums[a + turns]
+                each = np.exp(each - each.max(axis=1, keepdims=True))
+                chosen = each[np.arange(len(turns)), path[turns]] / each.sum(axis=1)
+                certainty = np.average(chosen, weights=np.add.reduceat(lengths[a:b], turns))
             base = int(offsets[i])
             yield names[k], float(familiar * share * sure[k]), [
-                {"lang": names[j], "start": s - base, "end": e - base} for j, s, e in spans]
+                {"lang": names[j], "start": s - base, "end": e - base} for j, s, e in spans], float(familiar * certainty)
 
 
 SPANS = "array<struct<lang: string, start: long, end: long>>"
@@ -306,7 +314,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                langs, scores, spans = zip(*label_texts(batch["text"], shared.value, penalty))
+                langs, scores, spans, _ = zip(*label_texts(batch["text"], shared.value, penalty))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array(langs), pa.array(scores), pa.array(spans, spans_type)],
                     ["doc_id", "lang_pred", "score", "spans"])
@@ -316,13 +324,16 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
-    """The documents whose language is known, with all their columns; ``und`` and scores below ``least`` go."""
+    """The documents whose languages can be told, one or several, with all their columns; less certain ones than ``least`` go.
+
+    If the model has no languages, only texts without letters go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = label_texts(batch["text"], shared.value, SWITCH_PENALTY)
-            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least for lang, score, _ in found], pa.bool_()))
+            yield batch.filter(pa.array([certainty >= least for *_, certainty in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
