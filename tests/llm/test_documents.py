@@ -222,6 +222,14 @@ def test_words_of_a_language_make_its_texts_likelier(spark):
     assert all(apart[i]["base_score"] == pytest.approx(together[i]["base_score"]) for i in range(200))
 
 
+def test_rare_languages_do_not_count_with_the_most_common_one(spark):
+    langs = ["a"] * 4 + [x for x in "bcdefgh" for _ in range(3)] + ["i", "i", "j", None]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(langs)], "doc_id long, lang string")
+    number, texts = language_model.number_languages(docs, F.lit(True), F.col("lang"))
+    assert texts == [5, *[3] * 7, 3]
+    assert [r[0] for r in docs.orderBy("doc_id").select(number).collect()][-4:] == [8, 8, 8, 0]
+
+
 def test_long_unseen_words_cost_by_their_length(spark):
     # Made-up runs without spaces, as in Chinese or encoded data.
     texts = [prose(i) for i in range(20)] + ["日本語" * 300, "日本語" * 600, "日本語" * 1200]

@@ -37,7 +37,7 @@ BASE_WEIGHT = 0.1
 DISCOUNT = 0.75
 ROUNDS = 2
 UNSPELLED = -300 * math.log(10)
-# Languages with counts of their own. Rarer ones, and texts without a label, count with the most common one.
+# Languages with counts of their own. Rarer ones share one more class; texts without a label count with the most common language.
 LANGUAGES = 8
 # Words looked up on the executors, without a join.
 FREQUENT_WORDS = 1 << 18
@@ -207,11 +207,12 @@ def vocabulary_pieces(path: str | None = None) -> Pieces:
 def number_languages(docs: DataFrame, training: Column, lang: Column) -> tuple[Column, list[int]]:
     """The number of a training document's language, -1 for other documents, and how many texts each number has."""
     sizes = docs.filter(training).groupBy(lang.cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("n"))
-    names = [r["lang"] for r in sizes.filter("lang is not null").orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()]
-    number = F.coalesce(*[F.when(lang == name, i) for i, name in enumerate(names[1:], 1)], F.lit(0))
+    names = [r["lang"] for r in sizes.filter("lang is not null").orderBy(F.desc("n"), "lang").limit(LANGUAGES + 1).collect()]
+    classes, names = len(names), names[:LANGUAGES]
+    number = F.coalesce(*[F.when(lang == name, i) for i, name in enumerate(names)], F.when(lang.isNotNull(), LANGUAGES), F.lit(0))
     number = F.when(training, number).otherwise(-1)
     texts = dict(docs.groupBy(number.alias("number")).count().collect())
-    return number, [texts.get(i, 0) for i in range(max(1, len(names)))]
+    return number, [texts.get(i, 0) for i in range(max(1, classes))]
 
 
 def count_words(docs: DataFrame, number: Column, languages: int) -> DataFrame:
