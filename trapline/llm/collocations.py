@@ -40,8 +40,8 @@ NO_LANGUAGE = "und"
 
 SHARD_WORDS = 1_000_000
 BLOCK_STATES = 1 << 15
-# Blocks for each range: a task unites about two million states.
-RANGE_BLOCKS = 64
+# Blocks for each range: a task unites about half a million states at a time.
+RANGE_BLOCKS = 16
 # Sub-groups in which a language's phrases are ranked before the best of all are.
 RANKING_GROUPS = 64
 
