@@ -253,7 +253,7 @@ def test_quality_of_held_out_documents(spark):
     # Bad texts made up for the test: shouting and symbols after a line of plain prose.
     texts = [prose(i) if i % 3 else f"{prose(i, 8)}\n" + " ".join(w.upper() + "!!" for w in prose(i).split()) for i in range(300)]
     docs = spark.createDataFrame([(i, t, int(i % 3 > 0)) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
-    model = quality.train(docs.filter("doc_id < 200"))
+    model = quality.train(docs, docs.filter("doc_id < 200"))
     got = by_id(quality.score_quality(docs, model))
     assert sum((got[i]["score"] >= 0.7) == (i % 3 > 0) for i in range(200, 300)) >= 98
 
@@ -291,7 +291,7 @@ def operators(spark, docs):
         "fingerprints": lambda: merkle.compare_with_edits(docs),
         "language": lambda: language_id.identify(docs, language_id.train(docs)),
         "language_model": lambda: language_model.score_documents(docs, F.col("doc_id") > 5, language_model.vocabulary_pieces()),
-        "quality": lambda: quality.score_quality(docs, quality.train(labelled)),
+        "quality": lambda: quality.score_quality(docs, quality.train(labelled, labelled)),
         "section_tokens": lambda: token_counts.section_tokens(docs, token_counts.rank_file()),
         "urls": lambda: url_filter.judge_urls(docs.selectExpr("doc_id as page_id", "text as url", "value as host"), url_filter.SITE_RULES),
     }

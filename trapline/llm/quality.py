@@ -25,7 +25,7 @@ from trapline.llm.wordarrays import NON_SPACE, RangeHashes, split_words, text_sl
 
 # About this many labelled documents per label are read for training, chosen by a hash of their id.
 TRAINING_DOCS = 3000
-# Longer texts are left out of training, so that its memory is bounded.
+# Longer texts are left out of training by default, so that its memory is bounded.
 TRAINING_CHARS = 50_000
 # Chains of more lines are cut for training.
 TRAINING_LINES = 64
@@ -200,17 +200,22 @@ def fit(lines: Lines, labels: np.ndarray, steps: int = 150) -> QualityModel:
     return model
 
 
-def train(labelled: DataFrame, docs_per_label: int = TRAINING_DOCS) -> QualityModel:
-    """Learn from ``(doc_id, text, quality)`` with quality 0 or 1; other rows are left out.
+def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = TRAINING_DOCS, longest_text: int = TRAINING_CHARS) -> QualityModel:
+    """Learn from the texts of ``docs`` and the ``quality`` 0 or 1 that ``labels`` gives them by ``doc_id``.
 
-    Reads about ``docs_per_label`` documents of each label, all of them where there are fewer.
+    Reads about ``docs_per_label`` documents of each label, all of them where there are fewer,
+    but no text of more than ``longest_text`` characters. The documents are drawn from the labels
+    alone, and only their ids go to the texts. Null texts and other labels are left out.
     """
-    usable = labelled.filter(F.col("quality").isin(0, 1) & (F.length("text") <= TRAINING_CHARS))
+    usable = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     sizes = {r[0]: r[1] for r in usable.groupBy("quality").count().collect()}
     draw = F.abs(F.xxhash64("doc_id") % 1_000_000)
-    chosen = usable.filter(F.lit(False) if not sizes else sum(
-        [((F.col("quality") == q) & (draw < 1e6 * docs_per_label / n)).cast("int") for q, n in sizes.items()]) > 0)
-    rows = chosen.select("doc_id", F.col("text").cast("string"), "quality").toPandas().sort_values("doc_id")
+    wanted = F.lit(False)
+    for quality, n in sizes.items():
+        wanted = wanted | ((F.col("quality") == quality) & (draw < 1e6 * docs_per_label / n))
+    texts = docs.select("doc_id", F.col("text").cast("string")).filter(F.length("text") <= longest_text)
+    # However many labels there are, about docs_per_label ids of each are broadcast.
+    rows = texts.join(F.broadcast(usable.filter(wanted)), "doc_id").toPandas().sort_values("doc_id")
     if rows["quality"].nunique() < 2:
         share = rows["quality"].mean() if len(rows) else 0.5
         return QualityModel(np.zeros(N_FEATURES), np.zeros((2, 2)), np.array([0.0, 0.0, np.log((share + 0.01) / (1.01 - share))]))
@@ -250,7 +255,6 @@ def held_out() -> Column:
 def predict_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
     docs = read(spark, root, "documents")
-    labels = read(spark, root, "labels").filter(~held_out()).select("doc_id", "quality")
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs, read(spark, root, "labels").filter(~held_out()))
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
