@@ -141,6 +141,52 @@ def scrub_findings(attempts: DataFrame, sessions: DataFrame, attackers: DataFram
     return findings
 
 
+def audit_references(attempts: DataFrame, sessions: DataFrame, attackers: DataFrame, blocks: DataFrame, locations: DataFrame, countries: DataFrame) -> DataFrame:
+    """``(check, value, n)``: every broken reference between the stored tables, and parents that claim attempts they lack.
+
+    All tables are first reduced to the keys that they name or own, tagged with the
+    table that the key belongs to; one aggregate over these then shows which keys are named
+    but owned by no row, and which rows nobody names. ``n`` counts the rows concerned. Null
+    references are none.
+    """
+    uses = attempts.groupBy("attacker_id", "session_id", "target").agg(F.count(F.lit(1)).alias("n"))
+
+    def named(df: DataFrame, check: str, table: str, key: str, n: str | None = None) -> DataFrame:
+        counted = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).cast("string").alias("value")).agg(
+            (F.count(F.lit(1)) if n is None else F.sum(n)).alias("n"))
+        return counted.select(F.lit(table).alias("table"), "value", F.lit(check).alias("check"), "n", F.lit(False).alias("owned"), F.lit(False).alias("claims"))
+
+    def owned(df: DataFrame, table: str, key: str, claims: F.Column) -> DataFrame:
+        return df.select(F.lit(table).alias("table"), F.col(key).cast("string").alias("value"), F.lit(None).cast("string").alias("check"),
+                         F.lit(None).cast("long").alias("n"), F.lit(True).alias("owned"), claims.alias("claims"))
+
+    def claims(kind: str) -> F.Column:
+        _, first, last = KINDS[kind]
+        return F.col(first).isNotNull() | F.col(last).isNotNull() | (F.coalesce("n_attempts", F.lit(-1)) != 0)
+
+    no_claims = F.lit(False)
+    parts = [
+        named(uses, "attempt_attacker", "attacker", "attacker_id", "n"), named(uses, "attempt_session", "session", "session_id", "n"),
+        named(sessions, "session_attacker", "attacker", "attacker_id"), named(attackers, "attacker_location", "location", "loc_id"),
+        named(blocks, "block_location", "location", "loc_id"), named(locations, "location_country", "country", "country"),
+        owned(attackers, "attacker", "id", claims("attacker")), owned(sessions, "session", "id", claims("session")),
+        owned(locations, "location", "loc_id", no_claims), owned(countries, "country", "code", no_claims),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    keys = rows.groupBy("table", "value").agg(
+        F.max("owned").alias("owned"), F.max("claims").alias("claims"),
+        F.collect_list(F.when(F.col("check").isNotNull(), F.struct("check", "n"))).alias("uses"))
+    missing = keys.filter("not owned").select("value", F.explode("uses").alias("_use")).select("_use.check", "value", "_use.n")
+    by_attempts = F.exists("uses", lambda use: use["check"].startswith("attempt_"))
+    empty = keys.filter(F.col("claims") & ~by_attempts).select(F.concat(F.lit("empty_"), "table").alias("check"), "value", F.lit(1).cast("long").alias("n"))
+    own = sessions.select(F.col("id").alias("session_id"), F.col("attacker_id").alias("_attacker"), F.col("target").alias("_target"))
+    differs = ~F.col("attacker_id").eqNullSafe(F.col("_attacker")) | ~F.col("target").eqNullSafe(F.col("_target"))
+    mismatch = uses.join(own, "session_id").filter(differs).groupBy(F.col("session_id").cast("string").alias("value")).agg(F.sum("n").alias("n"))
+    return missing.unionByName(empty).unionByName(mismatch.select(F.lit("session_mismatch").alias("check"), "value", "n"))
+
+
 @dataclass(frozen=True)
 class Repaired:
     attackers: DataFrame

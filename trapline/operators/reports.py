@@ -181,6 +181,20 @@ def weekday_histogram_by_target(attempts: DataFrame, sessions: DataFrame, as_of:
     return hist.select("target", "weekday", F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("weekday") + 1).alias("label"), "n", "pct")
 
 
+def local_week_heatmap(attempts: DataFrame, as_of: int, zone: str, days: int = RECENT_DAYS) -> DataFrame:
+    """Attempts per weekday and hour on the clocks of a time zone, 168 zero-filled cells.
+
+    Every date is converted with the offset in force at its moment, so the hour that clocks
+    repeat in autumn counts into one cell, and the one that they skip in spring has less.
+    """
+    local = F.from_utc_timestamp("date", zone)
+    hours = _histogram(recent_attempts(attempts, as_of, days), [], "_hour", utc_weekday(local) * 24 + utc_hour(local), 7 * 24)
+    weekday = F.floor(F.col("_hour") / 24).cast("int")
+    return hours.select(
+        weekday.alias("weekday"), F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), weekday + 1).alias("label"),
+        (F.col("_hour") % 24).alias("hour"), "n", "pct")
+
+
 def hour_histogram(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
     return _histogram(recent_attempts(attempts, as_of, days), [], "hour", utc_hour("date"), 24).select("hour", "n", "pct")
 

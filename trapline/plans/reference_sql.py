@@ -426,3 +426,85 @@ STREAM_SESSIONS = f"select attacker_id, target, first_attempt, last_attempt, n_a
 LOAD_COUNTRIES = """
 select code, country from country_names
 union all select 'O1', 'Other Country' where not exists (select 1 from country_names where code = 'O1')"""
+
+# A prefix belongs to the list if all its addresses attack and its parent has one that doesn't.
+FIREWALL_BLOCKLIST = f"""
+with {ACCEPTED},
+attempts as (select attacker_id, date from stored_attempts union all select attacker_id, date from accepted),
+addresses as (
+  select attacker_id as id, count(*) as n, max(date) as last_seen from attempts where attacker_id between 0 and 4294967295 group by 1),
+full_prefixes as (
+  select free, (id >> free) << free as first_ip, sum(n) as n, max(last_seen) as last_seen
+  from addresses, range(0, 33) r(free) group by 1, 2 having count(*) = (1::bigint << free))
+select concat(first_ip >> 24, '.', (first_ip >> 16) & 255, '.', (first_ip >> 8) & 255, '.', first_ip & 255, '/', 32 - free) as network,
+  first_ip, first_ip + (1::bigint << free) - 1 as last_ip, n::bigint as attempts, last_seen
+from full_prefixes p
+where not exists (select 1 from full_prefixes q where q.free = p.free + 1 and q.first_ip = (p.first_ip >> q.free) << q.free)"""
+
+BREAKIN_INCIDENTS = f"""
+with {ACCEPTED},
+attempts as (
+  select *, case when msg_type = 2 then password end as pass, coalesce(success, false) and not lower(client) like '%libssh%' as broke_in,
+    row_number() over (partition by attacker_id, target order by date, event_id) as place
+  from accepted),
+pairs as (
+  select attacker_id, target, count(*) as n, min(date) as first_date, count(*) filter (broke_in) as breakins,
+    min(place) filter (broke_in) as place
+  from attempts group by all)
+select a.attacker_id, a.target, a.date, a."user", a.pass as password, a.client, place as tries,
+  (epoch(a.date) - epoch(first_date))::bigint as seconds, breakins, n - place as later
+from pairs join attempts a using (attacker_id, target, place)"""
+
+SHARED_ATTACK_SCRIPTS = f"""
+with {SESSIONIZED},
+scripts as (
+  select session_id, attacker_id, target, list("user" order by time, event_id) as users, list(password order by time, event_id) as passwords,
+    min(date) as first_seen, max(date) as last_seen
+  from sessionized where msg_type = 2 group by all having count(*) > 1)
+select users, passwords, count(*) as sessions, count(distinct attacker_id) as attackers, count(distinct target) as targets,
+  min(first_seen) as first_seen, max(last_seen) as last_seen
+from scripts group by users, passwords having count(distinct attacker_id) > 1"""
+
+EMERGING_CREDENTIALS = f"""
+with {ACCEPTED}
+select "user", password, count(*) as attempts, count(distinct attacker_id) as attackers, count(distinct target) as targets,
+  min(date) as first_seen, max(date) as last_seen
+from accepted a where msg_type = 2
+  and not exists (select 1 from stored_attempts s where s."user" = a."user" and s.password = a.password)
+group by "user", password"""
+
+LOCAL_WEEK_HEATMAP = f"""
+with counted as (
+  select isodow(local) - 1 as weekday, hour(local) as hour, count(*) as n
+  from (select timezone('America/New_York', date) as local from stored_attempts where date > to_timestamp({RECENT})) group by all),
+cells as (select w.range::int as weekday, h.range::int as hour from range(7) w, range(24) h where exists (select 1 from counted))
+select weekday, ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][weekday + 1] as label, hour, coalesce(n, 0) as n,
+  round_even(coalesce(n, 0) * 100.0 / max(n) over (), 0)::int as pct
+from cells left join counted using (weekday, hour)"""
+
+
+def _missing(check: str, table: str, column: str, parents: str, key: str) -> str:
+    return f"""
+select '{check}' as "check", {column}::varchar as value, count(*) as n from {table}
+where {column} is not null and {column} not in (select {key} from {parents}) group by {column}"""
+
+
+def _empty(kind: str, first: str, last: str) -> str:
+    return f"""
+select 'empty_{kind}', id::varchar, 1 from stored_{kind}s p
+where not exists (select 1 from stored_attempts a where a.{kind}_id = p.id)
+  and ({first} is not null or {last} is not null or n_attempts is distinct from 0)"""
+
+
+AUDIT_REFERENCES = " union all ".join([
+    _missing("attempt_attacker", "stored_attempts", "attacker_id", "stored_attackers", "id"),
+    _missing("attempt_session", "stored_attempts", "session_id", "stored_sessions", "id"),
+    _missing("session_attacker", "stored_sessions", "attacker_id", "stored_attackers", "id"),
+    _missing("attacker_location", "stored_attackers", "loc_id", "geo_locations", "loc_id"),
+    _missing("block_location", "geo_blocks", "loc_id", "geo_locations", "loc_id"),
+    _missing("location_country", "geo_locations", "country", "country_names", "code"),
+    """
+select 'session_mismatch', s.id::varchar, count(*) from stored_sessions s join stored_attempts a on a.session_id = s.id
+where a.attacker_id <> s.attacker_id or a.target <> s.target group by s.id""",
+    _empty("attacker", "first_seen", "last_seen"), _empty("session", "first_attempt", "last_attempt"),
+])

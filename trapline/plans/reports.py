@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trapline.operators import reports as r
-from trapline.plans.settings import ALIVE_DAYS, RECENT_DAYS, REPORT_AS_OF, TOP_COUNTRIES, TOP_CREDENTIALS, TOP_MARKERS
+from trapline.plans.settings import ALIVE_DAYS, HEATMAP_ZONE, RECENT_DAYS, REPORT_AS_OF, TOP_COUNTRIES, TOP_CREDENTIALS, TOP_MARKERS
 from trapline.sources.tables import read_table
 
 
@@ -100,3 +100,7 @@ def map_markers_by_target(spark: SparkSession, root: str, as_of: int = REPORT_AS
 
 def attacker_activity_by_hour_target(spark: SparkSession, root: str) -> DataFrame:
     return r.attacker_activity_by_hour_target(_t(spark, root, "stored_attempts"))
+
+
+def local_week_heatmap(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF, zone: str = HEATMAP_ZONE) -> DataFrame:
+    return r.local_week_heatmap(_t(spark, root, "stored_attempts"), as_of, zone, RECENT_DAYS)

@@ -11,3 +11,5 @@ REPORT_AS_OF = 1769990400
 TOP_CREDENTIALS = 20
 TOP_COUNTRIES = 10
 TOP_MARKERS = 250
+# Time zone of the weekly heatmap: the working hours that attacks are set against.
+HEATMAP_ZONE = "America/New_York"

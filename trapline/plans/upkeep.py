@@ -71,3 +71,6 @@ def scrub_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def audit_references(spark: SparkSession, root: str) -> DataFrame:
+    return a.audit_references(*[_t(spark, root, name) for name in (
+        "stored_attempts", "stored_sessions", "stored_attackers", "geo_blocks", "geo_locations", "country_names")])
