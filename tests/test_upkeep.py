@@ -63,11 +63,12 @@ def test_union_of_feeds_keeps_every_record(spark, small):
 
 
 def test_report_documents_name_sensors_and_keep_nulls(spark, small):
-    docs = {(r["report"], r["target"]): json.loads(r["doc"]) for r in publish.report_documents(spark, small).collect()}
+    tables = {name: read_table(spark, small, name) for name in publish.REPORT_TABLES}
+    docs = {(r["report"], r["target"]): json.loads(r["doc"]) for r in publish.report_documents(tables).collect()}
     status = docs["targets", None]
     assert status and all(isinstance(row["target"], str) for row in status)
     assert any(row["password"] is None for row in docs["passwords", None])
-    everywhere = publish.report_documents(spark, small, all_targets=True)
+    everywhere = publish.report_documents(tables, all_targets=True)
     shown = {r["target"] for r in everywhere.filter("report = 'hours' and target is not null").collect()}
     assert shown > {t for report, t in docs if report == "hours" and t}
 

@@ -79,23 +79,35 @@ def top_credentials(attempts: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, "n", ["user", "password"], k)
 
 
+def credential_counts(attempts: DataFrame) -> DataFrame:
+    """Attempts reduced to folded ``(user, password)`` pairs with their count ``n``."""
+    return attempts.groupBy(fold("user").alias("user"), fold("password").alias("password")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_of_counts(pairs: DataFrame, keys: list[str], k: int = 20) -> DataFrame:
+    """The most tried users, passwords or pairs (``keys``) from :func:`credential_counts`."""
+    return top_k(pairs.groupBy(*keys).agg(F.sum("n").alias("n")), "n", keys, k)
+
+
 def general_stats(attempts: DataFrame, attackers: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row: attempts, attackers, sessions, same_pass, root, users, passwords, pairs.
 
-    Attempts are first reduced to distinct folded ``(user, password)`` pairs
-    with their counts, so the three distinct counts run over pairs, not rows.
+    The three distinct counts run over pairs of user and password, not over attempts.
     Key attempts (NULL password) count as attempts but not as passwords or pairs.
     """
-    u, p = fold("user"), fold("password")
-    pairs = attempts.groupBy(u.alias("u"), p.alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    return general_stats_of_counts(credential_counts(attempts), attackers, sessions)
+
+
+def general_stats_of_counts(pairs: DataFrame, attackers: DataFrame, sessions: DataFrame) -> DataFrame:
+    """:func:`general_stats` from :func:`credential_counts`."""
     zero = F.lit(0).cast("long")
     from_attempts = pairs.agg(
-        F.sum("c").alias("attempts"),
-        F.sum(F.when(F.col("u") == F.col("p"), F.col("c"))).alias("same_pass"),
-        F.sum(F.when(F.col("u") == "root", F.col("c"))).alias("root"),
-        F.count_distinct("u").alias("users"),
-        F.count_distinct("p").alias("passwords"),
-        F.count("p").alias("pairs"),
+        F.sum("n").alias("attempts"),
+        F.sum(F.when(F.col("user") == F.col("password"), F.col("n"))).alias("same_pass"),
+        F.sum(F.when(F.col("user") == "root", F.col("n"))).alias("root"),
+        F.count_distinct("user").alias("users"),
+        F.count_distinct("password").alias("passwords"),
+        F.count("password").alias("pairs"),
     ).select(
         F.coalesce("attempts", zero).alias("attempts"), zero.alias("attackers"), zero.alias("sessions"),
         F.coalesce("same_pass", zero).alias("same_pass"), F.coalesce("root", zero).alias("root"),
@@ -164,21 +176,29 @@ def _buckets(counts: DataFrame, keys: list[str], bucket: str, size: int) -> Data
     return filled.join(counts, keys + [bucket], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("long")))
 
 
-def _histogram(recent: DataFrame, keys: list[str], bucket: str, expr: F.Column, size: int) -> DataFrame:
-    counts = recent.groupBy(*keys, expr.alias(bucket)).agg(F.count(F.lit(1)).alias("n"))
+def recent_activity(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
+    """Recent attempts per sensor, weekday and hour: all that the histograms need, a few hundred rows for each sensor."""
+    return recent_attempts(attempts, as_of, days).groupBy("target", utc_weekday("date").alias("weekday"), utc_hour("date").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _histogram(counted: DataFrame, keys: list[str], bucket: str, size: int) -> DataFrame:
+    counts = counted.groupBy(*keys, bucket).agg(F.sum("n").alias("n"))
     filled = _buckets(counts, keys, bucket, size)
     return filled.withColumn("pct", scale_to_max("n", keys))
 
 
+def _weekday_label() -> F.Column:
+    return F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("weekday") + 1).alias("label")
+
+
 def weekday_histogram(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
-    hist = _histogram(recent_attempts(attempts, as_of, days), [], "weekday", utc_weekday("date"), 7)
-    return hist.select("weekday", F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("weekday") + 1).alias("label"), "n", "pct")
+    return _histogram(recent_activity(attempts, as_of, days), [], "weekday", 7).select("weekday", _weekday_label(), "n", "pct")
 
 
 def weekday_histogram_by_target(attempts: DataFrame, sessions: DataFrame, as_of: int, days: int = RECENT_DAYS, scope: str = "alive") -> DataFrame:
-    recent = scope_targets(recent_attempts(attempts, as_of, days), selected_targets(sessions, as_of, scope))
-    hist = _histogram(recent, ["target"], "weekday", utc_weekday("date"), 7)
-    return hist.select("target", "weekday", F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("weekday") + 1).alias("label"), "n", "pct")
+    recent = scope_targets(recent_activity(attempts, as_of, days), selected_targets(sessions, as_of, scope))
+    return _histogram(recent, ["target"], "weekday", 7).select("target", "weekday", _weekday_label(), "n", "pct")
 
 
 def local_week_heatmap(attempts: DataFrame, as_of: int, zone: str, days: int = RECENT_DAYS) -> DataFrame:
@@ -188,20 +208,18 @@ def local_week_heatmap(attempts: DataFrame, as_of: int, zone: str, days: int = R
     repeat in autumn counts into one cell, and the one that they skip in spring has less.
     """
     local = F.from_utc_timestamp("date", zone)
-    hours = _histogram(recent_attempts(attempts, as_of, days), [], "_hour", utc_weekday(local) * 24 + utc_hour(local), 7 * 24)
-    weekday = F.floor(F.col("_hour") / 24).cast("int")
-    return hours.select(
-        weekday.alias("weekday"), F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), weekday + 1).alias("label"),
-        (F.col("_hour") % 24).alias("hour"), "n", "pct")
+    counts = recent_attempts(attempts, as_of, days).groupBy((utc_weekday(local) * 24 + utc_hour(local)).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
+    cells = _histogram(counts, [], "cell", 7 * 24).withColumns({"weekday": F.floor(F.col("cell") / 24).cast("int"), "hour": F.col("cell") % 24})
+    return cells.select("weekday", _weekday_label(), "hour", "n", "pct")
 
 
 def hour_histogram(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
-    return _histogram(recent_attempts(attempts, as_of, days), [], "hour", utc_hour("date"), 24).select("hour", "n", "pct")
+    return _histogram(recent_activity(attempts, as_of, days), [], "hour", 24).select("hour", "n", "pct")
 
 
 def hour_histogram_by_target(attempts: DataFrame, sessions: DataFrame, as_of: int, days: int = RECENT_DAYS, scope: str = "alive") -> DataFrame:
-    recent = scope_targets(recent_attempts(attempts, as_of, days), selected_targets(sessions, as_of, scope))
-    return _histogram(recent, ["target"], "hour", utc_hour("date"), 24).select("target", "hour", "n", "pct")
+    recent = scope_targets(recent_activity(attempts, as_of, days), selected_targets(sessions, as_of, scope))
+    return _histogram(recent, ["target"], "hour", 24).select("target", "hour", "n", "pct")
 
 
 def attacker_activity_by_hour_target(attempts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trapline import schemas
 from trapline.functions import utc_day
-from trapline.operators import clean, entities, incremental, sessions
+from trapline.operators import clean, entities, incremental, rebuild, sessions
 from trapline.plans.settings import SESSION_GAP
 from trapline.plans.workspace import ensure_checkpoint_dir, fresh_folder
 from trapline.sources import snapshots
@@ -232,3 +232,24 @@ def retract_attempts(spark: SparkSession, root: str) -> DataFrame:
     store = fresh_folder(spark, "retract")
     snapshots.write_batch(spark, store, "0", {"attempts": _with_day(result.attempts)}, partition_by={"attempts": ["day"]}, sort_by=_SORT)
     return result.counts
+
+
+def rebuild_from_attempts(spark: SparkSession, root: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Write attempts, sessions and attackers anew as one snapshot, wholly from the stored attempts; returns the sessions.
+
+    Old session ids, counters and time bounds have no influence.
+    """
+    store = fresh_folder(spark, "rebuild")
+    folder = snapshots.batch_path(store, "0")
+    relabelled = rebuild.relabel_attempts(read_table(spark, root, "stored_attempts"), gap)
+    days = snapshots.write_days(_with_day(relabelled), f"{folder}/attempts", ["id"], {})
+    attempts = snapshots.read_days(spark, days, schemas.ATTEMPTS)
+    attackers = rebuild.rebuild_attackers(
+        attempts, read_table(spark, root, "stored_attackers"), read_table(spark, root, "geo_blocks"), read_table(spark, root, "ptr_records"))
+    tables = {
+        "attempt_days": snapshots.day_list(spark, days),
+        "sessions": sessions.build_sessions(attempts.withColumnRenamed("id", "event_id")),
+        "attackers": attackers,
+    }
+    snapshots.write_batch(spark, store, "0", tables, sort_by=_SORT)
+    return snapshots.read_batch_table(spark, store, "0", "sessions")

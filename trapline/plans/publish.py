@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,18 +57,20 @@ def compact_tables(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def write_repaired(spark: SparkSession, root: str, store: str, also: tuple[str, ...] = ()) -> str:
+    """Repair the stored attackers and sessions and write both compacted, with the tables named in ``also``; returns the folder."""
+    t = {name: read_table(spark, root, name) for name in ("stored_attempts", "stored_sessions", "stored_attackers", "geo_blocks", "ptr_records", *also)}
+    fixed = audit.scrub_repair(t["stored_attempts"], t["stored_sessions"], t["stored_attackers"], t["geo_blocks"], t["ptr_records"])
+    tables = {
+        "attackers": compact(fixed.attackers, ["id"], t["stored_attackers"].count()),
+        "sessions": compact(fixed.sessions, ["id"], t["stored_sessions"].count()),
+    }
+    return snapshots.write_batch(spark, store, "0", tables | {name: compact(t[name], TABLE_KEYS[name], t[name].count()) for name in also})
+
+
 def scrub_repair(spark: SparkSession, root: str) -> DataFrame:
     """Level-2 repair of the stored attackers and sessions; writes both compacted, returns the attackers."""
-    fixed = audit.scrub_repair(
-        read_table(spark, root, "stored_attempts"), read_table(spark, root, "stored_sessions"),
-        read_table(spark, root, "stored_attackers"), read_table(spark, root, "geo_blocks"),
-        read_table(spark, root, "ptr_records"),
-    )
-    store = fresh_folder(spark, "scrub")
-    repaired = {"attackers": fixed.attackers, "sessions": fixed.sessions}
-    sizes = {"attackers": read_table(spark, root, "stored_attackers").count(), "sessions": read_table(spark, root, "stored_sessions").count()}
-    folder = snapshots.write_batch(spark, store, "0", {name: compact(df, ["id"], sizes[name]) for name, df in repaired.items()})
-    return spark.read.parquet(f"{folder}/attackers")
+    return spark.read.parquet(f"{write_repaired(spark, root, fresh_folder(spark, 'scrub'))}/attackers")
 
 
 def load_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -123,22 +127,28 @@ def _document(df: DataFrame, report: str, per_target: bool) -> DataFrame:
     )
 
 
-def report_documents(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF, all_targets: bool = False) -> DataFrame:
+REPORT_TABLES = ("stored_attempts", "stored_sessions", "stored_attackers", "geo_locations", "country_names")
+
+
+def report_documents(tables: Mapping[str, DataFrame], as_of: int = REPORT_AS_OF, all_targets: bool = False) -> DataFrame:
     """Every report of one snapshot and one ``as_of`` as ``(report, target, n_rows, doc)``.
 
-    Per-sensor reports cover the recent or alive sensors, or every sensor with ``all_targets``.
+    ``tables`` holds the tables of ``REPORT_TABLES`` by name. Per-sensor reports cover the
+    recent or alive sensors, or every sensor with ``all_targets``.
 
-    Per-sensor parts are bounded (at most 250 rows), so each document is
+    The attempts are reduced three times: to pairs of user and password, to hours of the week,
+    and to attackers that broke in. Reports that start from the same reduction share its
+    shuffle. Per-sensor parts are bounded (at most 250 rows), so each document is
     assembled by one small aggregation. Empty reports give no document.
     """
-    t = {name: read_table(spark, root, name) for name in ("stored_attempts", "stored_sessions", "stored_attackers", "geo_locations", "country_names")}
-    att, ses, atk, loc, cty = (t[n] for n in ("stored_attempts", "stored_sessions", "stored_attackers", "geo_locations", "country_names"))
+    att, ses, atk, loc, cty = (tables[name] for name in REPORT_TABLES)
+    pairs = r.credential_counts(att)
     global_reports = {
         "targets": r.target_status(ses, as_of, RECENT_DAYS, ALIVE_DAYS),
-        "logins": r.top_logins(att, TOP_CREDENTIALS),
-        "passwords": r.top_passwords(att, TOP_CREDENTIALS),
-        "credentials": r.top_credentials(att, TOP_CREDENTIALS),
-        "general": r.general_stats(att, atk, ses),
+        "logins": r.top_of_counts(pairs, ["user"], TOP_CREDENTIALS),
+        "passwords": r.top_of_counts(pairs, ["password"], TOP_CREDENTIALS),
+        "credentials": r.top_of_counts(pairs, ["user", "password"], TOP_CREDENTIALS),
+        "general": r.general_stats_of_counts(pairs, atk, ses),
         "countries": r.top_countries(atk, loc, cty, TOP_COUNTRIES),
         "breakin": r.breakin_countries(att, atk, loc, cty, TOP_COUNTRIES),
         "weekdays": r.weekday_histogram(att, as_of, RECENT_DAYS),
@@ -164,13 +174,37 @@ def report_documents(spark: SparkSession, root: str, as_of: int = REPORT_AS_OF,
     return result.filter(F.col("n_rows") > 0)
 
 
+def export_documents(documents: DataFrame, out: str) -> DataFrame:
+    """Write each document to a folder of its own (``report=<name>/target=<sensor>``); returns ``(value, report, target)`` as written."""
+    documents.select("report", "target", "doc").write.partitionBy("report", "target").text(out)
+    return documents.sparkSession.read.schema("value string, report string, target string").text(out)
+
+
 def generate_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Export every report document into a fresh folder (``report=<name>/target=<sensor>``).
+    """Export every report document into a fresh folder.
 
     Returns ``(report, target, n_rows)`` of the exported documents, read back
     from what was written: the reports are computed once, by the export.
     """
-    out = fresh_folder(spark, "reports")
-    report_documents(spark, root).select("report", "target", "doc").write.partitionBy("report", "target").text(out)
-    written = spark.read.text(out)
+    documents = report_documents({name: read_table(spark, root, name) for name in REPORT_TABLES})
+    written = export_documents(documents, fresh_folder(spark, "reports"))
     return written.select("report", "target", F.json_array_length("value").cast("long").alias("n_rows"))
+
+
+def scheduled_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored tables, compact them, then export the reports of every sensor from the repaired tables.
+
+    The repaired and compacted tables are complete before the first report is made.
+    Returns ``(report, target, n_rows, total)`` of the exported documents; ``total`` sums
+    their column ``n``, and is null without one.
+    """
+    work = fresh_folder(spark, "upkeep")
+    folder = write_repaired(spark, root, f"{work}/tables", also=("geo_blocks", "geo_locations"))
+    tables = {name: read_table(spark, root, name) for name in REPORT_TABLES} | {
+        "stored_attackers": spark.read.parquet(f"{folder}/attackers"), "stored_sessions": spark.read.parquet(f"{folder}/sessions"),
+        "geo_locations": spark.read.parquet(f"{folder}/geo_locations"),
+    }
+    written = export_documents(report_documents(tables, all_targets=True), f"{work}/reports")
+    counts = F.array_compact(F.from_json("value", "array<struct<n: bigint>>")["n"])
+    total = F.when(F.size(counts) > 0, F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n))
+    return written.select("report", "target", F.json_array_length("value").cast("long").alias("n_rows"), total.alias("total"))

@@ -508,3 +508,14 @@ select 'session_mismatch', s.id::varchar, count(*) from stored_sessions s join s
 where a.attacker_id <> s.attacker_id or a.target <> s.target group by s.id""",
     _empty("attacker", "first_seen", "last_seen"), _empty("session", "first_attempt", "last_attempt"),
 ])
+
+REBUILD_FROM_ATTEMPTS = """
+with ordered as (
+  select *, lag(date) over (partition by attacker_id, target order by date, id) as prev from stored_attempts where date is not null),
+labelled as (
+  select *, last_value(case when prev is null or date - prev > interval 3600 seconds then id end ignore nulls)
+    over (partition by attacker_id, target order by date, id rows between unbounded preceding and current row) as label
+  from ordered)
+select label as id, attacker_id, min(date) as first_attempt, max(date) as last_attempt, target, count(*) as n_attempts
+from labelled group by all
+union all select id, attacker_id, null, null, target, 1 from stored_attempts where date is null"""
