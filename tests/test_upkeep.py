@@ -4,8 +4,8 @@ import datetime as dt
 import json
 
 from trapline import schemas
-from trapline.operators import audit, clean, incremental, reports
-from trapline.plans import publish
+from trapline.operators import audit, clean, incremental, rebuild, reports
+from trapline.plans import publish, upkeep
 from trapline.sources.tables import read_table
 from tests.compare import spark_rows
 from tests.rows import feed
@@ -80,3 +80,31 @@ def test_scrubbed_attackers_equal_the_repairs_and_are_sorted(spark, small):
         assert ids == sorted(ids)
     sessions = read_table(spark, small, "stored_sessions")
     assert audit.audit_missing_attackers(sessions, got).count() <= audit.audit_missing_attackers(sessions, read_table(spark, small, "stored_attackers")).count()
+
+
+def test_scheduled_upkeep_reports_every_sensor_and_repeats_itself(spark, small, tmp_path):
+    first = publish.scheduled_upkeep(spark, small)
+    sessions = read_table(spark, small, "stored_sessions")
+    assert {r["target"] for r in first.filter("report = 'regions' and target is not null").collect()} <= {r["target"] for r in sessions.collect()}
+    attempts = read_table(spark, small, "stored_attempts").count()
+    totals = {r["report"]: r["total"] for r in first.filter("target is null").collect()}
+    assert totals["general"] is None and 0 < totals["hours"] == totals["weekdays"] <= attempts
+    # Its repaired tables in place of the stored ones: nothing is left to repair.
+    folder = publish.write_repaired(spark, small, f"{tmp_path}/store")
+    for name in ("stored_attempts", "geo_blocks", "geo_locations", "country_names", "ptr_records"):
+        read_table(spark, small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("attackers", "sessions"):
+        spark.read.parquet(f"{folder}/{name}").write.parquet(f"{tmp_path}/stored_{name}.parquet")
+    assert upkeep.scrub_audit(spark, str(tmp_path)).count() == 0
+    assert spark_rows(publish.scheduled_upkeep(spark, str(tmp_path))) == spark_rows(first)
+
+
+def test_rebuilt_tables_agree_with_each_other(spark):
+    rows = [(5, 7, 99, ts(0)), (4, 7, 99, ts(3600)), (3, 7, 98, ts(7201)), (2, 7, 97, None), (1, 8, 97, ts(0))]
+    attempts = spark.createDataFrame([(i, a, s, "u", "p", "t", at, "c", False) for i, a, s, at in rows], schemas.ATTEMPTS)
+    relabelled = rebuild.relabel_attempts(attempts)
+    assert spark_rows(relabelled.select("id", "session_id")) == [(1, 1), (2, 2), (3, 3), (4, 5), (5, 5)]
+    stored = spark.createDataFrame([(7, "0.0.0.7", ts(9), None, "kept.example", "note", 4, 0), (6, "0.0.0.6", None, None, "", "", 1, 1)], schemas.ATTACKERS)
+    blocks, ptr = spark.createDataFrame([(0, 9, 3)], schemas.BLOCKS), spark.createDataFrame([("0.0.0.8", "new.example"), ("0.0.0.7", "other.example")], schemas.PTR)
+    attackers = rebuild.rebuild_attackers(attempts, stored, blocks, ptr).select("id", "first_seen", "last_seen", "dns", "notes", "loc_id", "n_attempts")
+    assert spark_rows(attackers) == [(7, ts(0), ts(7201), "kept.example", "note", 3, 4), (8, ts(0), ts(0), "new.example", "", 3, 1)]

@@ -169,13 +169,6 @@ def breakin_countries(attempts: DataFrame, attackers: DataFrame, locations: Data
     return top_k(by_code, "n", ["code"], k).select("country", "n")
 
 
-def _buckets(counts: DataFrame, keys: list[str], bucket: str, size: int) -> DataFrame:
-    """Zero-fill ``size`` buckets for every key combination present in ``counts``."""
-    present = counts.select(*keys).distinct() if keys else counts.agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 0").select()
-    filled = present.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias(bucket))
-    return filled.join(counts, keys + [bucket], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("long")))
-
-
 def recent_activity(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
     """Recent attempts per sensor, weekday and hour: all that the histograms need, a few hundred rows for each sensor."""
     return recent_attempts(attempts, as_of, days).groupBy("target", utc_weekday("date").alias("weekday"), utc_hour("date").alias("hour")).agg(
@@ -183,8 +176,14 @@ def recent_activity(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) ->
 
 
 def _histogram(counted: DataFrame, keys: list[str], bucket: str, size: int) -> DataFrame:
+    """Counts summed per bucket, with zeros for the buckets that a key lacks, and their heights.
+
+    ``counted`` has one row or more for each key and bucket with attempts.
+    """
     counts = counted.groupBy(*keys, bucket).agg(F.sum("n").alias("n"))
-    filled = _buckets(counts, keys, bucket, size)
+    zeros = counts.groupBy(*keys, F.lit(size - 1).alias("_last")).agg(F.lit(0).cast("long").alias("n")).select(
+        *keys, F.explode(F.sequence(F.lit(0), "_last")).alias(bucket), "n")
+    filled = counts.unionByName(zeros).groupBy(*keys, bucket).agg(F.sum("n").alias("n"))
     return filled.withColumn("pct", scale_to_max("n", keys))
 
 
@@ -192,13 +191,22 @@ def _weekday_label() -> F.Column:
     return F.element_at(F.array(*map(F.lit, WEEKDAY_LABELS)), F.col("weekday") + 1).alias("label")
 
 
+def weekdays(activity: DataFrame, keys: list[str]) -> DataFrame:
+    """Weekday histogram of :func:`recent_activity`, one for each combination of ``keys``."""
+    return _histogram(activity, keys, "weekday", 7).select(*keys, "weekday", _weekday_label(), "n", "pct")
+
+
+def hours(activity: DataFrame, keys: list[str]) -> DataFrame:
+    """Hour histogram of :func:`recent_activity`, one for each combination of ``keys``."""
+    return _histogram(activity, keys, "hour", 24).select(*keys, "hour", "n", "pct")
+
+
 def weekday_histogram(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
-    return _histogram(recent_activity(attempts, as_of, days), [], "weekday", 7).select("weekday", _weekday_label(), "n", "pct")
+    return weekdays(recent_activity(attempts, as_of, days), [])
 
 
 def weekday_histogram_by_target(attempts: DataFrame, sessions: DataFrame, as_of: int, days: int = RECENT_DAYS, scope: str = "alive") -> DataFrame:
-    recent = scope_targets(recent_activity(attempts, as_of, days), selected_targets(sessions, as_of, scope))
-    return _histogram(recent, ["target"], "weekday", 7).select("target", "weekday", _weekday_label(), "n", "pct")
+    return weekdays(scope_targets(recent_activity(attempts, as_of, days), selected_targets(sessions, as_of, scope)), ["target"])
 
 
 def local_week_heatmap(attempts: DataFrame, as_of: int, zone: str, days: int = RECENT_DAYS) -> DataFrame:
@@ -214,12 +222,11 @@ def local_week_heatmap(attempts: DataFrame, as_of: int, zone: str, days: int = R
 
 
 def hour_histogram(attempts: DataFrame, as_of: int, days: int = RECENT_DAYS) -> DataFrame:
-    return _histogram(recent_activity(attempts, as_of, days), [], "hour", 24).select("hour", "n", "pct")
+    return hours(recent_activity(attempts, as_of, days), [])
 
 
 def hour_histogram_by_target(attempts: DataFrame, sessions: DataFrame, as_of: int, days: int = RECENT_DAYS, scope: str = "alive") -> DataFrame:
-    recent = scope_targets(recent_activity(attempts, as_of, days), selected_targets(sessions, as_of, scope))
-    return _histogram(recent, ["target"], "hour", 24).select("target", "hour", "n", "pct")
+    return hours(scope_targets(recent_activity(attempts, as_of, days), selected_targets(sessions, as_of, scope)), ["target"])
 
 
 def attacker_activity_by_hour_target(attempts: DataFrame) -> DataFrame:

@@ -136,13 +136,17 @@ def report_documents(tables: Mapping[str, DataFrame], as_of: int = REPORT_AS_OF,
     ``tables`` holds the tables of ``REPORT_TABLES`` by name. Per-sensor reports cover the
     recent or alive sensors, or every sensor with ``all_targets``.
 
-    The attempts are reduced three times: to pairs of user and password, to hours of the week,
-    and to attackers that broke in. Reports that start from the same reduction share its
-    shuffle. Per-sensor parts are bounded (at most 250 rows), so each document is
-    assembled by one small aggregation. Empty reports give no document.
+    The attempts are read three times: for pairs of user and password, whose shuffle all
+    credential reports share, for the hours of the week, which are written once for all
+    histograms, and for break-ins. Per-sensor parts are bounded (at most 250 rows), so each
+    document is assembled by one small aggregation. Empty reports give no document.
     """
     att, ses, atk, loc, cty = (tables[name] for name in REPORT_TABLES)
     pairs = r.credential_counts(att)
+    spark = att.sparkSession
+    staged = fresh_folder(spark, "report-activity")
+    snapshots.write_table(r.recent_activity(att, as_of, RECENT_DAYS), staged)
+    activity = spark.read.parquet(staged)
     global_reports = {
         "targets": r.target_status(ses, as_of, RECENT_DAYS, ALIVE_DAYS),
         "logins": r.top_of_counts(pairs, ["user"], TOP_CREDENTIALS),
@@ -151,17 +155,18 @@ def report_documents(tables: Mapping[str, DataFrame], as_of: int = REPORT_AS_OF,
         "general": r.general_stats_of_counts(pairs, atk, ses),
         "countries": r.top_countries(atk, loc, cty, TOP_COUNTRIES),
         "breakin": r.breakin_countries(att, atk, loc, cty, TOP_COUNTRIES),
-        "weekdays": r.weekday_histogram(att, as_of, RECENT_DAYS),
-        "hours": r.hour_histogram(att, as_of, RECENT_DAYS),
+        "weekdays": r.weekdays(activity, []),
+        "hours": r.hours(activity, []),
         "intensity": r.country_intensity(atk, loc),
         "regions": r.map_regions(atk, loc, cty),
         "markers": r.map_markers(atk, loc, TOP_MARKERS),
     }
     recent, alive = ("all", "all") if all_targets else ("recent", "alive")
+    alive_activity = r.scope_targets(activity, r.selected_targets(ses, as_of, alive))
     per_target = {
         "countries": r.top_countries_by_target(ses, atk, loc, cty, as_of, recent, TOP_COUNTRIES),
-        "weekdays": r.weekday_histogram_by_target(att, ses, as_of, RECENT_DAYS, alive),
-        "hours": r.hour_histogram_by_target(att, ses, as_of, RECENT_DAYS, alive),
+        "weekdays": r.weekdays(alive_activity, ["target"]),
+        "hours": r.hours(alive_activity, ["target"]),
         "intensity": r.country_intensity_by_target(ses, atk, loc, as_of, alive),
         "regions": r.map_regions_by_target(ses, atk, loc, cty, as_of, alive),
         "markers": r.map_markers_by_target(ses, atk, loc, as_of, alive, TOP_MARKERS),

@@ -519,3 +519,13 @@ labelled as (
 select label as id, attacker_id, min(date) as first_attempt, max(date) as last_attempt, target, count(*) as n_attempts
 from labelled group by all
 union all select id, attacker_id, null, null, target, 1 from stored_attempts where date is null"""
+
+STREAM_SESSIONS_OPEN = f"""
+select attacker_id, target, first_attempt, last_attempt, n_attempts
+from (select *, row_number() over (partition by attacker_id, target order by last_attempt desc) as place from ({BUILD_SESSIONS}))
+where place = 1 and last_attempt >= (select max(last_attempt) from ({BUILD_SESSIONS})) - interval 7 days - interval 3600 seconds"""
+
+STREAM_LIVE_ORIGINS = f"""
+with {ACCEPTED}, ids as (select distinct attacker_id from accepted), located as ({_geolocate("ids", "attacker_id")})
+select target, country as code, count(*) as n_attempts, count(distinct attacker_id) as attackers, max(date) as last_attempt
+from accepted join located using (attacker_id) left join geo_locations using (loc_id) group by target, country"""
