@@ -56,16 +56,28 @@ def _with_day(attempts: DataFrame) -> DataFrame:
 _SORT = {"attempts": ["id"], "sessions": ["id"], "attackers": ["id"], "pubkeys": ["id"]}
 
 
-def changed_days(inserted: DataFrame, sessions: DataFrame, remap: DataFrame) -> set[str]:
-    """Days whose attempts a batch changes: those of new attempts, and those that sessions merged into others span.
+STRAY_DAYS = "session_id long, day string"
 
-    Stored sessions must cover their attempts' dates, as all that ingest writes do.
+
+def stray_days(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``(session_id, day)`` of attempts outside the days that their stored session spans.
+
+    Ingest never writes such sessions, but tables taken over from elsewhere can have them.
     """
-    moved = sessions.join(remap.select(F.col("old_id").alias("id")), "id", "left_semi")
+    bounds = sessions.select(F.col("id").alias("session_id"), utc_day("first_attempt").alias("_first"), utc_day("last_attempt").alias("_last"))
+    days = attempts.groupBy("session_id", utc_day("date").alias("_day")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("_day").isNotNull())
+    inside = F.coalesce(F.col("_day").between(F.col("_first"), F.col("_last")), F.lit(False))
+    return days.join(bounds, "session_id").filter(~inside).select("session_id", F.col("_day").cast("string").alias("day"))
+
+
+def changed_days(inserted: DataFrame, sessions: DataFrame, strays: DataFrame, remap: DataFrame) -> set[str]:
+    """Days whose attempts a batch changes: those of new attempts, and those with attempts of sessions merged into others."""
+    moved_ids = remap.select(F.col("old_id").alias("id"))
+    moved = sessions.join(moved_ids, "id", "left_semi")
     span = F.sequence(utc_day("first_attempt"), utc_day("last_attempt")).cast("array<string>")
     days = inserted.select(utc_day("date").cast("string").alias("day")).unionByName(
         moved.select(F.explode(F.concat(span, F.array(F.lit(snapshots.NO_DAY)))).alias("day"))
-    )
+    ).unionByName(strays.join(moved_ids.withColumnRenamed("id", "session_id"), "session_id", "left_semi").select("day"))
     return {row["day"] or snapshots.NO_DAY for row in days.distinct().collect()}
 
 
@@ -90,6 +102,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, rules: DataFrame, blocks:
         "attackers": entities.build_attackers(attempts, blocks, ptr),
         "pubkeys": entities.build_pubkeys(keys),
         "key_links": entities.link_attempt_keys(keys),
+        "stray_days": spark.createDataFrame([], STRAY_DAYS),
         "quarantine": validated.filter(F.col("reject_reason").isNotNull()),
         "ingest_counts": clean.ingest_counts(validated),
     }
@@ -129,8 +142,11 @@ def merge_feed(
     attackers = incremental.merge_attackers(prior["attackers"], new_attempts, blocks, ptr).checkpoint()
     counts = incremental.add_attempt_counts(attackers, merged.sessions, inserted).checkpoint()
     kept, stored_attempts = {}, prior["attempts"].select(*schemas.ATTEMPT_COLUMNS)
-    if stored_days is not None:
-        changed = changed_days(inserted, prior["sessions"], merged.remap)
+    if stored_days is None:
+        strays = stray_days(stored_attempts, prior["sessions"])
+    else:
+        strays = prior["stray_days"]
+        changed = changed_days(inserted, prior["sessions"], strays, merged.remap)
         kept = {day: path for day, path in stored_days.items() if day not in changed}
         stored_attempts = snapshots.read_days(
             spark, {day: path for day, path in stored_days.items() if day in changed}, schemas.ATTEMPTS
@@ -150,6 +166,7 @@ def merge_feed(
         "pubkeys": prior_keys.select(*schemas.PUBKEY_COLUMNS).unionByName(fresh_keys.select(*schemas.PUBKEY_COLUMNS)),
         "key_links": links,
         "session_remap": merged.remap,
+        "stray_days": incremental.remap_sessions(strays, merged.remap),
         "quarantine": validated.filter(F.col("reject_reason").isNotNull()),
         "ingest_counts": clean.ingest_counts(validated),
     }
@@ -162,7 +179,7 @@ def attempt_days(spark: SparkSession, folder: str) -> dict[str, str]:
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    out = {name: spark.read.parquet(f"{folder}/{name}") for name in ["sessions", "attackers", "pubkeys", "key_links"]}
+    out = {name: spark.read.parquet(f"{folder}/{name}") for name in ["sessions", "attackers", "pubkeys", "key_links", "stray_days"]}
     out["attempts"] = snapshots.read_days(spark, attempt_days(spark, folder), schemas.ATTEMPTS)
     return out
 
