@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -150,6 +151,31 @@ def test_card_and_phone_checks():
     assert personal_data.find_spans("call +1 (555) 010-9999.") == [("phone", 5, 22)]
 
 
+def test_repeated_rows_and_rows_without_id_are_redacted_once(spark):
+    # Addresses made up for the test.
+    rows = [(1, "ask jo@mail.example.com"), (1, "ask jo@mail.example.com"), (1, "or al@mail.example.com now"), (None, "ask jo@mail.example.com"), (None, "nothing"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = personal_data.redact(docs, personal_data.find_personal_data(docs)).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (1, "ask [email]"), (1, "ask [email]"), (1, "or [email] now"), (None, "ask [email]"), (None, "nothing"), (2, None)]))
+
+
+def test_long_runs_of_white_space_have_their_tokens(spark):
+    texts = [" " * 1_200_000 + "x", "\n" * 1_100_000]
+    got = by_id(token_counts.section_tokens(documents(spark, texts), token_counts.rank_file()))
+    assert [len(got[i]["sections"]) for i in (1, 2)] == [1, 1_100_000]
+    assert all(sum(s["n_tokens"] for s in got[i]["sections"]) == got[i]["n_tokens"] > 0 for i in (1, 2))
+
+
+def test_newly_assigned_letters_encode_as_symbols():
+    tokenizer = Tokenizer.from_str(bpe.tokenizer_source())
+    encoder = bpe.WordEncoder(bpe.tokenizer_source())
+    codes = [c for c in range(0x80, 0x110000) if unicodedata.category(chr(c)) == "Cn"][::97]
+    texts = [f"a{chr(c)}b {chr(c)}{chr(c)}1" for c in [0x209D, *codes]]
+    for text, encoded in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text)[0], np.int32).tolist() == encoded.ids, hex(ord(text[1]))
+
+
 def test_fingerprints_compare_and_locate_edits(spark):
     texts = [prose(i, 80).replace(". ", ".\n") for i in range(30)] + ["", None, "ab"]
     got = by_id(merkle.compare_with_edits(documents(spark, texts)))
@@ -186,7 +212,7 @@ def test_languages_in_any_script(spark):
     got = by_id(language_id.identify(docs, language_id.train(docs.filter("doc_id < 60 or doc_id >= 200"))))
     assert all(got[i]["lang_pred"] == lang and got[i]["score"] > 0.9 for i, _, lang in rows)
     only_english = by_id(language_id.identify(docs, language_id.train(docs.filter("lang = 'en'"))))
-    assert {only_english[i]["lang_pred"] for i, _, _ in rows} == {"und"}
+    assert {(only_english[i]["lang_pred"], only_english[i]["score"]) for i, _, _ in rows} == {("en", 0.0)}
 
 
 def test_viterbi_finds_the_best_path():
@@ -276,7 +302,8 @@ def test_url_rules_and_model(spark):
     got = {r["page_id"]: r for r in url_filter.judge_urls(pages, url_filter.SITE_RULES).collect()}
     assert [got[i]["verdict"] for i in (120, 121)] == ["block", "allow"]
     assert tuple(got[122])[1:5] == ("x.com", "/a", "com/", "allow")
-    assert all(tuple(got[i])[1:5] == ("", "", None, "allow") for i in (123, 124))
+    assert tuple(got[124])[1:] == ("", "", None, "allow", 0.0)
+    assert tuple(got[123])[1:4] == ("", "", None) and got[123]["ratio"] != 0 and (got[123]["verdict"] == "allow") == (got[123]["ratio"] > 0)
     assert got[125]["rule"] == "www.example.com/en/"
 
 

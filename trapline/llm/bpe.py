@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,11 +23,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from trapline.llm.storage import read
 
-# Words whose encoding a worker remembers; the others are encoded again.
+# Words whose encoding a worker remembers, and their greatest length; the others are encoded again.
 REMEMBERED_WORDS = 200_000
+REMEMBERED_CHARS = 40
 NO_MERGE = 1 << 62
 
 
@@ -37,6 +40,38 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Results of a function of one string; those of short strings are kept, while there is room."""
+
+    def __init__(self, compute: Callable[[str], object], size: int, chars: int) -> None:
+        self.compute, self.size, self.chars = compute, size, chars
+
+    def __missing__(self, word: str) -> object:
+        found = self.compute(word)
+        if len(word) <= self.chars and len(self) < self.size:
+            self[word] = found
+        return found
+
+
+def _ranges(codes: list[int]) -> str:
+    """Code points as the inside of a regex class."""
+    starts = [c for c, before in zip(codes, [-1, *codes]) if c != before + 1]
+    ends = [c for c, after in zip(codes, [*codes[1:], -1]) if c != after - 1]
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
+
+
+def newer_characters() -> tuple[str, str]:
+    """Letters and digits that Python's Unicode tables lack, and those of them that are symbols to tokenizer files.
+
+    Python, the pattern library and the tokenizer library each follow a Unicode version of their own.
+    """
+    known = regex.compile(r"[\p{L}\p{N}]")
+    newer = [c for c in range(0x80, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn" and known.match(chr(c))]
+    split = pre_tokenizers.Split(Regex(r"[^\p{L}\p{N}]"), "removed")
+    letters = set("".join(piece for piece, _ in split.pre_tokenize_str("".join(map(chr, newer)))))
+    return _ranges(newer), _ranges([c for c in newer if chr(c) not in letters])
+
+
 class RankTree:
     """Minimum over the ranks of adjacent pairs, with point updates."""
 
@@ -78,9 +113,15 @@ class WordEncoder:
         self.merges = {}
         for rank, (a, b) in enumerate(model["merges"]):
             self.merges[vocab[a], vocab[b]] = rank, vocab[a + b]
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        newer, symbols = newer_characters()
+        self.newer = regex.compile(f"[{newer}]" if newer else r"(?!)")
+        without = regex.sub(r"\\p\{[LN]\}", lambda m: f"[{m[0]}--[{symbols}]]", pattern) if symbols else pattern
+        self.careful_words = regex.compile(without, regex.V1)
+        self.careful_form = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.word = lru_cache(REMEMBERED_WORDS)(self._word)
+        self.known = Remembered(self._word, REMEMBERED_WORDS, REMEMBERED_CHARS)
 
     def merge(self, word: str) -> list[int]:
         """Token ids of one word."""
@@ -123,9 +164,11 @@ class WordEncoder:
 
     def _plain(self, text: str) -> list[tuple[bytes, str]]:
         if not text.isascii():
+            if self.newer.search(text):
+                return list(map(self.known.__getitem__, self.careful_words.findall(self.careful_form.normalize_str(text))))
             # Case folding goes letter by letter: a capital sigma has one small form wherever it stands.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return list(map(self.word, self.words.findall(text.lower())))
+        return list(map(self.known.__getitem__, self.words.findall(text.lower())))
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of a text as packed 32-bit integers, and the text that they decode to."""

@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trapline.llm.bpe import Remembered
 from trapline.llm.storage import read
 
 # How texts are cut into pieces that no token crosses, as the rank file's makers state it.
@@ -36,19 +37,6 @@ REMEMBERED_PAIRS = 500_000
 BATCH_CHARS = 4_000_000
 
 
-class PieceCache(dict):
-    """Packed ids of pieces; short pieces are kept once computed, while there is room."""
-
-    def __init__(self, encode) -> None:
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece.encode()), "<u4").tobytes()
-        if len(piece) <= REMEMBERED_CHARS and len(self) < REMEMBERED_PIECES:
-            self[piece] = ids
-        return ids
-
-
 class ByteEncoder:
     """Encodes and decodes by the contents of a rank file: a base64 token and its rank on every line."""
 
@@ -64,7 +52,7 @@ class ByteEncoder:
         self.automaton.make_automaton()
         self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
         self.shorter = lru_cache(None)(self._shorter)
-        self.pieces = PieceCache(self.encode_piece)
+        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), REMEMBERED_PIECES, REMEMBERED_CHARS)
         size = max(self.tokens) + 1
         self.lengths = np.zeros(size, np.int64)
         for rank, token in self.tokens.items():
@@ -140,7 +128,8 @@ def rank_source(path: str | None = None) -> str:
 
 
 @lru_cache(1)
-def _encoder(source: str) -> ByteEncoder:
+def encoder_of(source: str) -> ByteEncoder:
+    """The encoder of a rank file's contents, made once for each worker."""
     return ByteEncoder(source)
 
 
@@ -168,7 +157,7 @@ def encode_documents(docs: DataFrame, source: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(source)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = encoder_of(shared.value)
         for batch in batches:
             at = 0
             for texts in _runs([t or "" for t in batch["text"].to_pylist()]):

@@ -272,7 +272,7 @@ def label_texts(texts: pa.Array, model: LanguageModel, penalty: float) -> Iterat
             # Letters that no language could have written count against all of them.
             familiar = 1 - (foreign[b] - foreign[a]) / max(1, letters_before[b] - letters_before[a])
             if familiar < 0.5:
-                yield UNDETERMINED, 0.0, [], 0.0
+                yield names[int(totals[i].argmax())], 0.0, [], 0.0
                 continue
             sure = np.exp(totals[i] - totals[i].max())
             sure /= sure.sum()
@@ -305,8 +305,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
 
     ``spans`` are byte ranges of the text in UTF-8. ``score`` is the share of letters
     in the predicted language, times its probability where the text has one language.
-    A text that is null, has no letter or is mostly in a script that no language of the
-    model uses gets ``und``, a score of 0 and no spans.
+    A text that is null or has no letter gets ``und``, a score of 0 and no spans. One that is
+    mostly in a script that no language of the model uses gets the likeliest of these
+    languages, but a score of 0 and no spans as well.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans_type = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

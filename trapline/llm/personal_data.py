@@ -233,7 +233,7 @@ def _outside(spans: list[dict], starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def locate_terms(holders: DataFrame, telling: DataFrame) -> DataFrame:
-    """``(doc_id, entity, term, start, end)``: every place of a telling term in the texts that hold its entity, outside their spans."""
+    """``(doc_id, copy, entity, term, start, end)``: every place of a telling term in the texts that hold its entity, outside their spans."""
     entities, terms = build_filter(telling, "entity"), build_filter(telling, "term")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,27 +254,37 @@ def locate_terms(holders: DataFrame, telling: DataFrame) -> DataFrame:
                     term, starts, ends = hashes[at[free]].view(np.int64), starts[free], ends[free]
                     for entity in own[first + i]:
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([batch["doc_id"][first + i].as_py()] * len(term), pa.int64()), pa.array(np.full(len(term), entity)),
-                             pa.array(term), pa.array(starts), pa.array(ends)], ["doc_id", "entity", "term", "start", "end"])
+                            [*[pa.array([batch[c][first + i].as_py()] * len(term), pa.int64()) for c in ("doc_id", "copy")],
+                             pa.array(np.full(len(term), entity)), pa.array(term), pa.array(starts), pa.array(ends)],
+                            ["doc_id", "copy", "entity", "term", "start", "end"])
 
-    places = holders.select("doc_id", "spans", "entities", "text").mapInArrow(run, "doc_id long, entity long, term long, start long, end long")
+    places = holders.select("doc_id", "copy", "spans", "entities", "text").mapInArrow(
+        run, "doc_id long, copy long, entity long, term long, start long, end long")
     return places.join(telling, ["entity", "term"])
 
 
+def _same_text(doc_id: str | Column, copy: str | Column) -> Column:
+    """Whether ``_doc`` and ``_copy`` name this row's text; a null id is an id like any other."""
+    doc_id, copy = (F.col(c) if isinstance(c, str) else c for c in (doc_id, copy))
+    return F.col("_doc").eqNullSafe(doc_id) & (F.col("_copy") == copy)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``(doc_id, spans)`` for every document; spans are sorted by kind, as in ``KINDS``, then start.
+    """``(doc_id, copy, spans)`` for every document; spans are sorted by kind, as in ``KINDS``, then start.
 
-    Spans count code points, the end exclusive. Null and empty texts have none. Other
-    columns are ignored. Document ids are taken to be unique.
+    Spans count code points, the end exclusive. Null and empty texts have none. Equal texts
+    have the same ``copy``. Repeated rows and rows without an id have their spans as well. Other
+    columns are ignored.
     """
     found = written(scan(docs), "personal-data")
     telling = written(disclosing_terms(docs, found), "telling-terms")
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("generalised")
     # A word that discloses two entities keeps the stricter of its kinds.
-    words = locate_terms(found.filter("text is not null"), telling).groupBy("doc_id", "start", "end").agg(F.max(kind).alias("kind"))
-    added = words.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
-    return found.select("doc_id", "spans").join(added, "doc_id", "left").select(
-        "doc_id", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
+    words = locate_terms(found.filter("text is not null"), telling).groupBy("doc_id", "copy", "start", "end").agg(F.max(kind).alias("kind"))
+    added = words.groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy")).agg(
+        F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
+    return found.select("doc_id", "copy", "spans").join(added, _same_text("doc_id", "copy"), "left").select(
+        "doc_id", "copy", F.when(F.col("added").isNull(), F.col("spans")).otherwise(F.concat("spans", "added")).alias("spans"))
 
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -284,7 +294,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     stay; ``n_chars``, if present, is counted again for changed texts.
     """
 
-    @F.udf("string")
+    @F.udf("string", useArrow=True)
     def hide(text: str | None, found: list | None) -> str | None:
         out, at = [], 0
         for start, minus, kind in sorted((s["start"], -s["end"], s["kind"]) for s in found):
@@ -293,8 +303,8 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
             at = max(at, -minus)
         return "".join(out) + text[at:]
 
-    hits = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.join(hits, F.col("doc_id") == F.col("_doc"), "left")
+    hits = spans.filter(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy")).agg(F.first("spans").alias("_spans"))
+    joined = docs.join(hits, _same_text("doc_id", _copy()), "left")
     changed = F.col("_spans").isNotNull()
     clean = joined.filter(~changed).select(docs.columns)
     hidden = joined.filter(changed).withColumn("text", hide("text", "_spans"))

@@ -19,12 +19,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trapline.llm.byte_bpe import encoder_of
 from trapline.llm.storage import read
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("start", "majority")
 SECTION_END = 0x0A
+# The tokenizer library gives up on longer runs of white space, so longer texts go to an encoder that doesn't.
+LIBRARY_CHARS = 900_000
 
 
 def rank_file(path: str | None = None) -> bytes:
@@ -80,7 +83,10 @@ def section_tokens(docs: DataFrame, ranks: bytes, rule: str = "majority") -> Dat
             for value in batch["text"]:
                 text = value.as_py() or ""
                 data = np.frombuffer(text.encode(), np.uint8)
-                ids = encoding.encode_to_numpy(text, disallowed_special=())
+                if len(text) <= LIBRARY_CHARS:
+                    ids = encoding.encode_to_numpy(text, disallowed_special=())
+                else:
+                    ids = np.frombuffer(encoder_of(shared.value.decode()).encode(text), "<u4")
                 ends = np.flatnonzero(data == SECTION_END) + 1
                 if len(data) and (not len(ends) or ends[-1] < len(data)):
                     ends = np.append(ends, len(data))

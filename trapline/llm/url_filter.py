@@ -117,13 +117,13 @@ def _count(urls: DataFrame) -> DataFrame:
     return urls.select("good", "address").mapInArrow(run, "good boolean, gram string, n long").groupBy("good", "gram").agg(F.sum("n").alias("n"))
 
 
-def train(labelled: DataFrame, urls_per_label: int = TRAINING_URLS) -> UrlModel:
+def train(labelled: DataFrame, urls_per_label: int = TRAINING_URLS, longest_url: int = TRAINING_LENGTH) -> UrlModel:
     """Learn from ``(address, good)``. One labelled URL in five calibrates the threshold and is not learned from.
 
-    Reads about ``urls_per_label`` URLs of each label, all of them where there are fewer.
-    Without URLs of both labels, every URL counts as accepted.
+    Reads about ``urls_per_label`` URLs of each label, all of them where there are fewer, but
+    none of more than ``longest_url`` characters. Without URLs of both labels, every URL counts as accepted.
     """
-    usable = labelled.filter(F.length("address").between(1, TRAINING_LENGTH) & F.col("good").isNotNull()).select("address", "good")
+    usable = labelled.filter(F.length("address").between(1, longest_url) & F.col("good").isNotNull()).select("address", "good")
     sizes = {r[0]: r[1] for r in usable.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return UrlModel(MarkovModel({}), MarkovModel({}))
@@ -156,12 +156,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
 
     ``verdict`` is that of the longest fitting rule, else ``allow`` or ``block`` by the
     character model, whose calibrated log-likelihood ratio per character is ``ratio``.
-    A null URL, or one without ``://``, has an empty host and path; nothing speaks
-    against it, so it is allowed. Other columns are ignored.
+    A URL without ``://`` has an empty host and path, and the model judges it as it stands.
+    Nothing speaks against a null or empty URL, so it is allowed. Other columns are ignored.
     """
     host, path = split_url(F.col("url").cast("string"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    ruled = parts.withColumn("found", match_rule(F.col("host"), F.col("path"), rules)).withColumn("address", F.concat("host", "path"))
+    parts = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), path.alias("path"))
+    ruled = parts.withColumn("found", match_rule(F.col("host"), F.col("path"), rules)).withColumn(
+        "address", F.when(F.concat("host", "path") == "", F.col("url")).otherwise(F.concat("host", "path")))
     known = ruled.filter("found is not null").select("address", (F.col("found.verdict") == "allow").alias("good")).distinct()
     shared = pages.sparkSession.sparkContext.broadcast(train(known))
 
