@@ -17,7 +17,11 @@ sketch is most widely shared. For two linked texts a and b of the list, either
   the sizes, so a second inverted index over the rarest differences finds them.
 
 The second index holds only texts that a pivot did not settle, whose own edits
-rarely coincide, so the work stays close to the number of texts.
+rarely coincide. Where many still do, as in two families of copies that resemble each
+other too little to be linked, that list gets a pivot of its own, and so on; only short
+lists are paired text by text. The work so stays close to the number of texts. Pairs that
+nothing else depends on must look similar by the sketch of their union before their full
+sets are compared.
 """
 
 from __future__ import annotations
@@ -40,6 +44,11 @@ SKETCH_SIZE = 64
 # deviation of 3.5. Requiring 32 misses such a pair about once in a million.
 SKETCH_OVERLAP = 32
 
+# Longer lists of texts with a common difference are compared with a pivot instead of pairwise.
+PAIRED_TEXTS = 16
+# Each turn settles a family in every long list. Lists that are still long after so many turns are paired after all.
+PIVOT_TURNS = 12
+
 SKETCHES = "doc_id long, n_shingles long, set_key binary, sketch array<long>"
 
 
@@ -199,10 +208,65 @@ def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int,
     return linked, len(own), differences, indexed, order[:kept], np.packbits(bits).view(np.uint64)
 
 
-def difference_pairs(compared: DataFrame) -> DataFrame:
-    """``(doc_id, pivot, more)``: pairs that no pivot settles, since they share enough differences from one."""
+def similar_by_sketch(pairs: DataFrame, sets: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
+    """The pairs whose texts share enough of the k smallest hashes of their union, and all pairs with ``more`` set.
+
+    The sketches of two texts hold the k smallest values of their union, and a value
+    is common to both texts if both sketches have it.
+    """
+    # Hashes are unsigned; with the highest bit turned, signed longs have their order.
+    ordered = F.transform("sketch", lambda x: x.bitwiseXOR(F.lit(-(1 << 63))))
+    ends = pairs.join(sets.select("doc_id", ordered.alias("_own")), "doc_id").join(
+        sets.select(F.col("doc_id").alias("pivot"), ordered.alias("_other")), "pivot")
+    union = ends.withColumn("_union", F.slice(F.array_sort(F.array_union("_own", "_other")), 1, k))
+    common = F.size(F.array_intersect(F.array_intersect("_union", "_own"), "_other"))
+    needed = F.when(F.size("_union") < k, F.size("_union") * 0.75).otherwise(SKETCH_OVERLAP)
+    return union.filter(F.col("more") | (common >= needed)).select(pairs.columns)
+
+
+def _indexed(compared: DataFrame, *carried: str) -> DataFrame:
+    """The inverted index over differences from a pivot: one row for each text and indexed difference."""
+    return compared.select("pivot", *carried, "linked", "indexed", F.posexplode("rarest"))
+
+
+def _members(compared: DataFrame) -> DataFrame:
+    return _indexed(compared, "doc_id", "size", "differences").filter("not linked or pos < indexed")
+
+
+def long_lists(compared: DataFrame) -> DataFrame:
+    """``(pivot, col, reach)`` of the lists with many texts, of which some are not linked to the pivot.
+
+    A linked pair shares at least (d + d' - (n + n') / 7) / 2 differences, and neither text
+    can share more than it has. So a text that is linked to the pivot needs d + n / 7 to reach
+    d' - n' / 7 of one that isn't; ``reach`` is the least of these in the list.
+    """
+    reach = F.min(F.when(~F.col("linked"), F.col("differences") - F.col("size") / 7))
+    lists = _members(compared).groupBy("pivot", "col").agg(F.count(F.lit(1)).alias("texts"), reach.alias("reach"))
+    return lists.filter((F.col("texts") > PAIRED_TEXTS) & F.col("reach").isNotNull()).drop("texts")
+
+
+def next_pivots(compared: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(doc_id, pivot, more)``: each text of the given lists against the one that differs least from the old pivot.
+
+    Texts out of reach of any partner are left out, and so are lists whose texts all belong
+    to one of the ``groups`` found so far.
+    """
+    near = ~F.col("linked") | (F.col("differences") + F.col("size") / 7 >= F.col("reach") - 1e-6)
+    members = _members(compared).join(lists, ["pivot", "col"]).filter(near).join(groups, "doc_id", "left").select(
+        F.struct("pivot", "col").alias("value"), "doc_id", (-F.col("differences")).alias("weight"), F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    return pivot_pairs(members.join(mixed.select("value"), "value"))
+
+
+def difference_pairs(compared: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, pivot, more)``: pairs that no pivot settles, since they share enough differences from one.
+
+    The lists in ``without`` are left out.
+    """
     carried = ["doc_id", "size", "differences", "signature"]
-    rows = compared.select("pivot", *carried, "linked", "indexed", F.posexplode("rarest"))
+    rows = _indexed(compared, *carried)
+    if without is not None:
+        rows = rows.join(without, ["pivot", "col"], "left_anti")
     a = rows.filter("not linked").select("pivot", "col", *[F.col(c).alias(f"{c}_a") for c in [*carried, "pos"]])
     b = rows.filter("pos < indexed").select("pivot", "col", *[F.col(c).alias(f"{c}_b") for c in [*carried, "pos"]])
     # At their first common difference, enough must be left in both to reach the number required.
@@ -256,12 +320,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = written(sketch_documents(docs), "sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     sets = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = written(pivot_pairs(written(candidate_lists(sets), "lists")), "pairs")
+    pairs = written(similar_by_sketch(pivot_pairs(written(candidate_lists(sets), "lists")), sets), "pairs")
     wanted = pairs.select("doc_id").union(pairs.select("pivot"))
     shingles = written(full_sets(docs, wanted), "shingles")
     compared = written(compare_sets(pairs, shingles), "compared")
-    second = compare_sets(difference_pairs(compared), shingles)
-    links = compared.filter("linked").select("doc_id", "pivot").union(second.filter("linked").select("doc_id", "pivot"))
+    links, unsettled = compared.filter("linked").select("doc_id", "pivot"), []
+    for _ in range(PIVOT_TURNS):
+        lists = written(long_lists(compared), "long-lists")
+        if lists.isEmpty():
+            break
+        unsettled.append(difference_pairs(compared, lists))
+        pivots = written(next_pivots(compared, lists, components(links.toDF("a", "b"))), "pairs")
+        compared = written(compare_sets(pivots, shingles), "compared")
+        links = links.union(compared.filter("linked").select("doc_id", "pivot"))
+    last = difference_pairs(compared)
+    for more in unsettled:
+        last = last.union(more)
+    second = compare_sets(similar_by_sketch(last.distinct(), sets), shingles)
+    links = links.union(second.filter("linked").select("doc_id", "pivot"))
     groups = components(links.toDF("a", "b")).withColumnRenamed("doc_id", "first_id")
     labelled = classes.join(groups, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))
