@@ -46,8 +46,6 @@ SKETCH_OVERLAP = 32
 
 # Longer lists of texts with a common difference are compared with a pivot instead of pairwise.
 PAIRED_TEXTS = 16
-# Each turn settles a family in every long list. Lists that are still long after so many turns are paired after all.
-PIVOT_TURNS = 12
 
 SKETCHES = "doc_id long, n_shingles long, set_key binary, sketch array<long>"
 
@@ -258,6 +256,13 @@ def next_pivots(compared: DataFrame, lists: DataFrame, groups: DataFrame) -> Dat
     return pivot_pairs(members.join(mixed.select("value"), "value"))
 
 
+def between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links ``(doc_id, pivot)`` whose ends belong to different groups."""
+    other = groups.select(F.col("doc_id").alias("pivot"), F.col("component").alias("_other"))
+    return links.join(groups, "doc_id", "left").join(other, "pivot", "left").filter(
+        F.coalesce("component", "doc_id") != F.coalesce("_other", "pivot"))
+
+
 def difference_pairs(compared: DataFrame, without: DataFrame | None = None) -> DataFrame:
     """``(doc_id, pivot, more)``: pairs that no pivot settles, since they share enough differences from one.
 
@@ -324,19 +329,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = pairs.select("doc_id").union(pairs.select("pivot"))
     shingles = written(full_sets(docs, wanted), "shingles")
     compared = written(compare_sets(pairs, shingles), "compared")
-    links, unsettled = compared.filter("linked").select("doc_id", "pivot"), []
-    for _ in range(PIVOT_TURNS):
-        lists = written(long_lists(compared), "long-lists")
-        if lists.isEmpty():
+    links, pairs = compared.filter("linked").select("doc_id", "pivot"), None
+    while not (lists := written(long_lists(compared), "long-lists")).isEmpty():
+        short = written(difference_pairs(compared, lists), "pairs")
+        pairs = short if pairs is None else pairs.union(short)
+        groups = components(links.toDF("a", "b"))
+        compared = written(compare_sets(written(next_pivots(compared, lists, groups), "pairs"), shingles), "compared")
+        found = compared.filter("linked").select("doc_id", "pivot")
+        links = links.union(found)
+        # Texts that share a passage, but are no copies, make long lists as well; pivots can't shorten those.
+        if between_groups(found, groups).isEmpty():
             break
-        unsettled.append(difference_pairs(compared, lists))
-        pivots = written(next_pivots(compared, lists, components(links.toDF("a", "b"))), "pairs")
-        compared = written(compare_sets(pivots, shingles), "compared")
-        links = links.union(compared.filter("linked").select("doc_id", "pivot"))
     last = difference_pairs(compared)
-    for more in unsettled:
-        last = last.union(more)
-    second = compare_sets(similar_by_sketch(last.distinct(), sets), shingles)
+    second = compare_sets(similar_by_sketch(last if pairs is None else last.union(pairs).distinct(), sets), shingles)
     links = links.union(second.filter("linked").select("doc_id", "pivot"))
     groups = components(links.toDF("a", "b")).withColumnRenamed("doc_id", "first_id")
     labelled = classes.join(groups, "first_id", "left").select(
