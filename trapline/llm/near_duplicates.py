@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -207,7 +208,7 @@ def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int,
 
 
 def similar_by_sketch(pairs: DataFrame, sets: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """The pairs whose texts share enough of the k smallest hashes of their union, and all pairs with ``more`` set.
+    """The pairs whose texts share enough of the k smallest hashes of their union.
 
     The sketches of two texts hold the k smallest values of their union, and a value
     is common to both texts if both sketches have it.
@@ -219,7 +220,7 @@ def similar_by_sketch(pairs: DataFrame, sets: DataFrame, k: int = SKETCH_SIZE) -
     union = ends.withColumn("_union", F.slice(F.array_sort(F.array_union("_own", "_other")), 1, k))
     common = F.size(F.array_intersect(F.array_intersect("_union", "_own"), "_other"))
     needed = F.when(F.size("_union") < k, F.size("_union") * 0.75).otherwise(SKETCH_OVERLAP)
-    return union.filter(F.col("more") | (common >= needed)).select(pairs.columns)
+    return union.filter(common >= needed).select(pairs.columns)
 
 
 def _indexed(compared: DataFrame, *carried: str) -> DataFrame:
@@ -243,8 +244,8 @@ def long_lists(compared: DataFrame) -> DataFrame:
     return lists.filter((F.col("texts") > PAIRED_TEXTS) & F.col("reach").isNotNull()).drop("texts")
 
 
-def next_pivots(compared: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(doc_id, pivot, more)``: each text of the given lists against the one that differs least from the old pivot.
+def unsettled_members(compared: DataFrame, lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(value, doc_id, weight)``: texts of those lists that can still join groups; the weight favours texts near the old pivot.
 
     Texts out of reach of any partner are left out, and so are lists whose texts all belong
     to one of the ``groups`` found so far.
@@ -253,7 +254,7 @@ def next_pivots(compared: DataFrame, lists: DataFrame, groups: DataFrame) -> Dat
     members = _members(compared).join(lists, ["pivot", "col"]).filter(near).join(groups, "doc_id", "left").select(
         F.struct("pivot", "col").alias("value"), "doc_id", (-F.col("differences")).alias("weight"), F.coalesce("component", "doc_id").alias("component"))
     mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    return pivot_pairs(members.join(mixed.select("value"), "value"))
+    return members.join(mixed.select("value"), "value").drop("component")
 
 
 def between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -325,23 +326,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = written(sketch_documents(docs), "sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     sets = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = written(similar_by_sketch(pivot_pairs(written(candidate_lists(sets), "lists")), sets), "pairs")
+    pairs = written(pivot_pairs(written(candidate_lists(sets), "lists")), "pairs")
     wanted = pairs.select("doc_id").union(pairs.select("pivot"))
     shingles = written(full_sets(docs, wanted), "shingles")
     compared = written(compare_sets(pairs, shingles), "compared")
-    links, pairs = compared.filter("linked").select("doc_id", "pivot"), None
+    links, short, settled, found_new = compared.filter("linked").select("doc_id", "pivot"), [], None, True
     while not (lists := written(long_lists(compared), "long-lists")).isEmpty():
-        short = written(difference_pairs(compared, lists), "pairs")
-        pairs = short if pairs is None else pairs.union(short)
         groups = components(links.toDF("a", "b"))
-        compared = written(compare_sets(written(next_pivots(compared, lists, groups), "pairs"), shingles), "compared")
-        found = compared.filter("linked").select("doc_id", "pivot")
-        links = links.union(found)
-        # Texts that share a passage, but are no copies, make long lists as well; pivots can't shorten those.
-        if between_groups(found, groups).isEmpty():
+        members = written(unsettled_members(compared, lists, groups), "members")
+        if not found_new:
+            # Texts that share a passage, but are no copies, make long lists too. Pivots can't settle those, so they are paired.
+            settled = lists.join(members.select("value.*").distinct(), ["pivot", "col"], "left_anti")
             break
-    last = difference_pairs(compared)
-    second = compare_sets(similar_by_sketch(last if pairs is None else last.union(pairs).distinct(), sets), shingles)
+        short.append(written(difference_pairs(compared, lists), "pairs"))
+        compared = written(compare_sets(written(pivot_pairs(members), "pairs"), shingles), "compared")
+        found = compared.filter("linked").select("doc_id", "pivot")
+        links, found_new = links.union(found), not between_groups(found, groups).isEmpty()
+    unsettled = reduce(DataFrame.union, short, difference_pairs(compared, settled)).distinct()
+    second = compare_sets(similar_by_sketch(unsettled, sets), shingles)
     links = links.union(second.filter("linked").select("doc_id", "pivot"))
     groups = components(links.toDF("a", "b")).withColumnRenamed("doc_id", "first_id")
     labelled = classes.join(groups, "first_id", "left").select(
