@@ -92,7 +92,7 @@ def test_heatmap_follows_daylight_saving(spark):
     hour = 3600
     # 2025-11-02 05:30 and 06:30 UTC are both 01:30 on a Sunday in New York; 2026-01-05 05:00 UTC is midnight on a Monday.
     repeated, winter = 1762061400, 1767589200
-    attempts = spark.createDataFrame([(ts(t),) for t in (repeated, repeated + hour, winter)], "date timestamp")
+    attempts = spark.createDataFrame([(ts(t), "t") for t in (repeated, repeated + hour, winter)], "date timestamp, target string")
     cells = reports.local_week_heatmap(attempts, winter + hour, "America/New_York").filter("n > 0")
     assert spark_rows(cells) == [(0, "Mon", 0, 1, 50), (6, "Sun", 1, 2, 100)]
     in_utc = reports.local_week_heatmap(attempts, winter + hour, "UTC").groupBy("hour").sum("n")
