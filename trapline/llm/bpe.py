@@ -117,6 +117,8 @@ class WordEncoder:
         self.words = regex.compile(pattern)
         newer, symbols = newer_characters()
         self.newer = regex.compile(f"[{newer}]" if newer else r"(?!)")
+        # Most texts have no character from the first of them on, which is told much faster.
+        self.beyond = regex.compile(f"[{newer[:10]}-\\U0010ffff]" if newer else r"(?!)")
         without = regex.sub(r"\\p\{[LN]\}", lambda m: f"[{m[0]}--[{symbols}]]", pattern) if symbols else pattern
         self.careful_words = regex.compile(without, regex.V1)
         self.careful_form = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
@@ -164,7 +166,7 @@ class WordEncoder:
 
     def _plain(self, text: str) -> list[tuple[bytes, str]]:
         if not text.isascii():
-            if self.newer.search(text):
+            if self.beyond.search(text) and self.newer.search(text):
                 return list(map(self.known.__getitem__, self.careful_words.findall(self.careful_form.normalize_str(text))))
             # Case folding goes letter by letter: a capital sigma has one small form wherever it stands.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
