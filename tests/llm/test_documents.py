@@ -49,6 +49,39 @@ def groups(texts):
     return {i: (len(sets[i]), label[i], label[i] == i) for i in texts}
 
 
+def families(count, copies):
+    """Families of near copies; their originals share most of their text, but less than copies do."""
+    rng, start, texts = random.Random(8), prose(200, 240).split(), []
+    for family in range(count):
+        original = start + prose(201 + family, 60).split()
+        for _ in range(copies):
+            copy = list(original)
+            copy[rng.randrange(len(copy))] = f"edit{rng.random()}"
+            texts.append(" ".join(copy))
+    return texts
+
+
+def test_similar_families_of_copies_are_not_paired_text_by_text(spark, monkeypatch):
+    texts, second = families(2, 90), []
+    pairs = near_duplicates.difference_pairs
+    monkeypatch.setattr(near_duplicates, "difference_pairs", lambda *a: second.append(pairs(*a)) or second[-1])
+    got = {i: tuple(r)[1:] for i, r in by_id(near_duplicates.near_duplicates(documents(spark, texts))).items()}
+    assert got == groups(dict(enumerate(texts, 1)))
+    assert len({component for _, component, _ in got.values()}) == 2
+    assert second[0].count() <= len(texts)
+
+
+def test_pairs_are_kept_by_the_sketch_of_their_union(spark):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 64, 400, np.uint64)) for _ in range(2)]
+    sets += [np.unique(np.concatenate([sets[0][::2], sets[1][::2]])), sets[0][:-20], sets[0][:3], sets[0][:4], sets[0][:5]]
+    rows = spark.createDataFrame([(i, s.view(np.int64).tolist()) for i, s in enumerate(sets)], "doc_id long, shingles array<long>")
+    pairs = spark.createDataFrame([(a, b, False) for a in range(7) for b in range(a)], "doc_id long, pivot long, more boolean")
+    kept = {(r["doc_id"], r["pivot"]) for r in near_duplicates.similar_by_sketch(pairs, rows).collect()}
+    # Of 3, 4 and 5 common values, 3 of 5 are too few.
+    assert kept == {(3, 0), (5, 4), (6, 5)}
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rng = random.Random(5)
     texts = [prose(i, rng.randint(1, 90)) for i in range(40)]

@@ -17,7 +17,13 @@ sketch is most widely shared. For two linked texts a and b of the list, either
   the sizes, so a second inverted index over the rarest differences finds them.
 
 The second index holds only texts that a pivot did not settle, whose own edits
-rarely coincide, so the work stays close to the number of texts.
+rarely coincide, so the work stays close to the number of texts. Two families of
+copies that resemble each other, but too little to be linked, do share many
+differences. By then each family is one group, and texts of one group need no
+further comparison.
+
+Pairs found this way, and those from lists of two, must look similar by the sketch
+of their union before their full sets are compared.
 """
 
 from __future__ import annotations
@@ -115,6 +121,21 @@ def pivot_pairs(lists: DataFrame) -> DataFrame:
     )
 
 
+def similar_by_sketch(pairs: DataFrame, sets: DataFrame, k: int = SKETCH_SIZE, overlap: int = SKETCH_OVERLAP) -> DataFrame:
+    """The pairs whose texts share enough of the k smallest hashes of their union.
+
+    Those k hashes all stand in one of the two sketches, and in both if both texts
+    have them. Texts with fewer than k shingles together are judged exactly.
+    """
+    # Hashes are unsigned; with the highest bit turned, signed longs have their order.
+    sketches = sets.select("doc_id", F.transform(F.slice("shingles", 1, k), lambda x: x.bitwiseXOR(F.lit(-(1 << 63)))).alias("own"))
+    both = pairs.join(sketches, "doc_id").join(sketches.toDF("pivot", "other"), "pivot")
+    union = both.withColumn("union", F.slice(F.array_sort(F.array_union("own", "other")), 1, k))
+    common = F.size(F.array_intersect("union", F.array_intersect("own", "other")))
+    needed = F.when(F.size("union") < k, F.size("union") * 0.75).otherwise(overlap)
+    return union.filter(common >= needed).select(pairs.columns)
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(doc_id, shingles)`` of the wanted texts, built again from the documents.
 
@@ -199,10 +220,19 @@ def _compare(own: np.ndarray, pivot: np.ndarray, more: bool) -> tuple[bool, int,
     return linked, len(own), differences, indexed, order[:kept], np.packbits(bits).view(np.uint64)
 
 
-def difference_pairs(compared: DataFrame) -> DataFrame:
-    """``(doc_id, pivot, more)``: pairs that no pivot settles, since they share enough differences from one."""
-    carried = ["doc_id", "size", "differences", "signature"]
-    rows = compared.select("pivot", *carried, "linked", "indexed", F.posexplode("rarest"))
+def difference_pairs(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(doc_id, pivot, more)``: pairs of different groups that share enough differences from one pivot.
+
+    ``groups`` holds ``(doc_id, component)`` of the texts linked so far; others stand alone.
+    Lists whose texts all belong to one group are left out before anything is paired.
+    """
+    carried = ["doc_id", "component", "size", "differences", "signature"]
+    grouped = compared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = grouped.select("pivot", *carried, "linked", "indexed", F.posexplode("rarest"))
+    mixed = rows.groupBy("pivot", "col").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("linked").alias("all_linked")
+    ).filter("low != high and not all_linked").select("pivot", "col")
+    rows = rows.join(mixed, ["pivot", "col"], "left_semi")
     a = rows.filter("not linked").select("pivot", "col", *[F.col(c).alias(f"{c}_a") for c in [*carried, "pos"]])
     b = rows.filter("pos < indexed").select("pivot", "col", *[F.col(c).alias(f"{c}_b") for c in [*carried, "pos"]])
     # At their first common difference, enough must be left in both to reach the number required.
@@ -213,7 +243,7 @@ def difference_pairs(compared: DataFrame) -> DataFrame:
     common = sum(F.bit_count(F.get("signature_a", F.lit(i)).bitwiseAND(F.get("signature_b", F.lit(i)))) for i in words)
     surplus = [F.col(f"differences_{x}") - sum(F.bit_count(F.get(f"signature_{x}", F.lit(i))) for i in words) for x in "ab"]
     found = a.join(b, ["pivot", "col"]).filter(
-        (F.col("doc_id_a") != F.col("doc_id_b")) & (left >= needed - 1e-6) & (common + F.least(*surplus) >= needed - 1e-6)
+        (F.col("component_a") != F.col("component_b")) & (left >= needed - 1e-6) & (common + F.least(*surplus) >= needed - 1e-6)
         & (4 * F.col("size_a") >= 3 * F.col("size_b")) & (4 * F.col("size_b") >= 3 * F.col("size_a"))
     )
     return found.select(
@@ -259,10 +289,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = written(pivot_pairs(written(candidate_lists(sets), "lists")), "pairs")
     wanted = pairs.select("doc_id").union(pairs.select("pivot"))
     shingles = written(full_sets(docs, wanted), "shingles")
-    compared = written(compare_sets(pairs, shingles), "compared")
-    second = compare_sets(difference_pairs(compared), shingles)
-    links = compared.filter("linked").select("doc_id", "pivot").union(second.filter("linked").select("doc_id", "pivot"))
-    groups = components(links.toDF("a", "b")).withColumnRenamed("doc_id", "first_id")
+    first = pairs.filter("more").union(similar_by_sketch(pairs.filter("not more"), shingles))
+    compared = written(compare_sets(first, shingles), "compared")
+    groups = components(compared.filter("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+    unsettled = written(similar_by_sketch(difference_pairs(compared, groups), shingles), "pairs")
+    links = written(compare_sets(unsettled, shingles).filter("linked").select("doc_id", "pivot"), "links")
+    if not links.isEmpty():
+        groups = components(links.union(groups.filter("doc_id != component")).toDF("a", "b"))
+    groups = groups.withColumnRenamed("doc_id", "first_id")
     labelled = classes.join(groups, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "doc_id")
