@@ -5,7 +5,7 @@ import datetime as dt
 from tests.compare import spark_rows
 from tests.rows import feed, rules
 from trapline import schemas
-from trapline.operators import incremental
+from trapline.operators import clean, incremental
 from trapline.plans import ingest
 
 DAY, GAP = 86400, 3600
@@ -39,6 +39,27 @@ def test_sessions_with_wrong_bounds_lose_no_attempt_when_they_merge(spark, tmp_p
     assert spark_rows(prior["stray_days"]) == [(1, "1970-01-03")]
 
 
+def test_batches_write_only_new_keys_until_their_folders_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "MOST_PARTS", 2)
+    prior = stored_tables(spark, [(1, 1, 10)], [(1, 10, 10, 1)])
+    blocks, ptr = spark.createDataFrame([], schemas.BLOCKS), spark.createDataFrame([], schemas.PTR)
+    days = parts = None
+    written, known = [], []
+    # The key data is made up for the test.
+    for batch, keys in enumerate([["a", "b"], ["b", "c"], ["c", "d"]]):
+        records = feed(spark, [
+            {"event_id": 100 + 10 * batch + i, "ip": "0.0.0.7", "sensor": "t", "time": 9 * DAY, "msg_type": clean.PUBKEY, "password": None,
+             "key_type": "ssh-rsa", "key_data": key, "key_bits": 2048, "fingerprint": key} for i, key in enumerate(keys)])
+        folder = ingest.merge_feed(
+            spark, records, rules(spark, []), blocks, ptr, prior, str(tmp_path), str(batch), stored_days=days, stored_parts=parts)
+        prior, days, parts = ingest.read_snapshot(spark, folder), ingest.attempt_days(spark, folder), ingest.key_parts(spark, folder)
+        written.append((spark.read.parquet(f"{folder}/pubkeys").count(), spark.read.parquet(f"{folder}/key_links").count()))
+        known.append([r[0] for r in spark_rows(prior["pubkeys"].select("id"))])
+    assert known == [[100, 101], [100, 101, 111], [100, 101, 111, 121]]
+    assert written == [(2, 2), (1, 2), (4, 6)]
+    assert spark_rows(prior["key_links"]) == [(100, 100), (101, 101), (110, 101), (111, 111), (120, 111), (121, 121)]
+
+
 def test_known_attackers_widen_and_new_ones_start_at_zero(spark):
     stored = spark.createDataFrame(
         [(7, "0.0.0.7", ts(50), ts(60), "old", "note", 9, 3), (8, "0.0.0.8", None, ts(60), "", "", 9, None), (9, "0.0.0.9", ts(1), ts(2), "", "", 9, 1)], schemas.ATTACKERS)

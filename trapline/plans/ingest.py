@@ -58,6 +58,11 @@ _SORT = {"attempts": ["id"], "sessions": ["id"], "attackers": ["id"], "pubkeys":
 
 STRAY_DAYS = "session_id long, day string"
 
+# Tables to which batches only add rows. A batch writes its new rows and lists the folders of earlier ones.
+GROWING = {"pubkeys": schemas.PUBKEYS, "key_links": schemas.KEY_LINKS}
+# With so many folders, the next batch writes the table whole again, so that readers open few files.
+MOST_PARTS = 64
+
 
 def stray_days(attempts: DataFrame, sessions: DataFrame) -> DataFrame:
     """``(session_id, day)`` of attempts outside the days that their stored session spans.
@@ -100,8 +105,9 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, rules: DataFrame, blocks:
         "attempt_days": snapshots.day_list(spark, days),
         "sessions": sessions.build_sessions(attempts.withColumnRenamed("id", "event_id")),
         "attackers": entities.build_attackers(attempts, blocks, ptr),
-        "pubkeys": entities.build_pubkeys(keys),
-        "key_links": entities.link_attempt_keys(keys),
+        "pubkeys": entities.build_pubkeys(keys).to(schemas.PUBKEYS),
+        "key_links": entities.link_attempt_keys(keys).to(schemas.KEY_LINKS),
+        "key_parts": part_list(spark, {name: [f"{folder}/{name}"] for name in GROWING}),
         "stray_days": spark.createDataFrame([], STRAY_DAYS),
         "quarantine": validated.filter(F.col("reject_reason").isNotNull()),
         "ingest_counts": clean.ingest_counts(validated),
@@ -120,13 +126,16 @@ def merge_feed(
     batch_id: str,
     gap: int = SESSION_GAP,
     stored_days: dict[str, str] | None = None,
+    stored_parts: dict[str, list[str]] | None = None,
 ) -> str:
     """Merge one feed batch into prior tables and write the next snapshot; a complete batch is skipped.
 
     ``stored_days`` names the folder of every day of the prior attempts. Only the
     days that the batch changes are then read and written; the new snapshot points
     to the others where they are. Without it, all prior attempts are copied into
-    the store, as the first batch over tables from elsewhere must.
+    the store, as the first batch over tables from elsewhere must. ``stored_parts``
+    does the same for keys and key links: it names the folders that hold them, and
+    the batch adds one with its new rows.
 
     Intermediate results used more than once are checkpointed to the
     session's checkpoint folder, which keeps lineage short and lets a lost
@@ -156,15 +165,19 @@ def merge_feed(
     keys = key_rows(acc)
     prior_keys = prior["pubkeys"]
     fresh_keys = entities.build_pubkeys(keys).join(prior_keys.select("fingerprint"), "fingerprint", "left_anti")
-    links = entities.link_attempt_keys(keys, prior_keys)
-    if "key_links" in prior:
-        links = prior["key_links"].unionByName(links)
+    grown, parts = {"pubkeys": fresh_keys, "key_links": entities.link_attempt_keys(keys, prior_keys)}, {}
+    for name, schema in GROWING.items():
+        earlier = (stored_parts or {}).get(name, [])
+        grown[name] = grown[name].to(schema)
+        if name in prior and not 0 < len(earlier) < MOST_PARTS:
+            grown[name], earlier = prior[name].to(schema).unionByName(grown[name]), []
+        parts[name] = [*earlier, f"{snapshots.batch_path(store, batch_id)}/{name}"]
     tables = {
         "attempt_days": snapshots.day_list(spark, days),
         "sessions": incremental.apply_counts(merged.sessions, counts, "session"),
         "attackers": incremental.apply_counts(attackers, counts, "attacker"),
-        "pubkeys": prior_keys.select(*schemas.PUBKEY_COLUMNS).unionByName(fresh_keys.select(*schemas.PUBKEY_COLUMNS)),
-        "key_links": links,
+        **grown,
+        "key_parts": part_list(spark, parts),
         "session_remap": merged.remap,
         "stray_days": incremental.remap_sessions(strays, merged.remap),
         "quarantine": validated.filter(F.col("reject_reason").isNotNull()),
@@ -178,8 +191,20 @@ def attempt_days(spark: SparkSession, folder: str) -> dict[str, str]:
     return {row["day"]: row["folder"] for row in spark.read.parquet(f"{folder}/attempt_days").collect()}
 
 
+def part_list(spark: SparkSession, parts: dict[str, list[str]]) -> DataFrame:
+    """``(name, folder)`` rows of growing tables, to be written with a batch."""
+    return spark.createDataFrame([(name, path) for name, paths in parts.items() for path in paths], "name string, folder string").coalesce(1)
+
+
+def key_parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The folders that hold a snapshot's keys and key links."""
+    rows = spark.read.parquet(f"{folder}/key_parts").collect()
+    return {name: [row["folder"] for row in rows if row["name"] == name] for name in GROWING}
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    out = {name: spark.read.parquet(f"{folder}/{name}") for name in ["sessions", "attackers", "pubkeys", "key_links", "stray_days"]}
+    out = {name: spark.read.parquet(f"{folder}/{name}") for name in ["sessions", "attackers", "stray_days"]}
+    out |= {name: spark.read.schema(GROWING[name]).parquet(*paths) for name, paths in key_parts(spark, folder).items()}
     out["attempts"] = snapshots.read_days(spark, attempt_days(spark, folder), schemas.ATTEMPTS)
     return out
 
