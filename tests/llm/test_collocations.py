@@ -3,6 +3,9 @@
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 
 from tests.llm.samples import documents, odd_documents
 from trapline.llm import collocations
@@ -46,7 +49,7 @@ def corpus(seed, texts):
 def test_job_equals_direct_counting(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(collocations, "SHARD_WORDS", 3000)
     monkeypatch.setattr(collocations, "BLOCK_STATES", 50)
-    monkeypatch.setattr(collocations, "RANGE_BLOCKS", 7)
+    monkeypatch.setattr(collocations, "RANGE_MARKS", 7)
     docs = documents(spark, corpus(3, 150)).selectExpr("* except (lang)", "case doc_id % 4 when 0 then null when 1 then 'fr' else 'en' end lang")
     docs = docs.unionByName(odd_documents(spark))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -65,3 +68,21 @@ def test_no_phrases(spark):
     docs = documents(spark, [None, "", " . "])
     assert collocations.find_collocations(docs).count() == 0
     assert collocations.find_collocations(docs.limit(0)).count() == 0
+
+
+def test_ranges_stay_even_over_many_alike_automata(spark, monkeypatch):
+    """Sixty automata of the same made-up text give borders all over its phrases, not only where their blocks begin."""
+    monkeypatch.setattr(collocations, "BLOCK_STATES", 400)
+    monkeypatch.setattr(collocations, "RANGE_MARKS", 4)
+    text = " ".join(f"w{i:03}" for i in range(300))
+    docs = documents(spark, [text] * 60).repartition(60)
+    borders = collocations.range_borders(collocations.written(collocations.shard_automata(docs), "test-blocks"))
+    # 900 phrases make three blocks of each automaton, so block starts would give three borders.
+    assert len(borders) > 20
+
+
+def test_few_large_rows_are_read_at_once(spark):
+    blocks = collocations.written(spark.range(100).coalesce(1), "test-groups", 5)
+    [file] = blocks.inputFiles()
+    found = pq.read_metadata(unquote(urlparse(file).path))
+    assert [found.row_group(i).num_rows for i in range(found.num_row_groups)] == [5] * 20

@@ -6,9 +6,9 @@ order of a depth-first walk, so a run of them is an automaton of the phrases in
 
 1. Every task sorts the phrases of about a million words at a time and builds their
    automaton, written in blocks of bounded size.
-2. The first phrases of the blocks divide all phrases into ranges of about equal size, which
-   may begin or end inside the continuations of a common word. Blocks are cut at
-   these borders, and for each range one task unites what all shards have, adding weights.
+2. Phrases marked at random, one in every so many states, divide all phrases into ranges of
+   about equal size, which may begin or end inside the continuations of a common word. Blocks
+   are cut at these borders, and for each range one task unites what all shards have, adding weights.
 3. The parts of every candidate are sent to the ranges that they fall into and composed with
    the counts there. A range asks for a part once, however many of its candidates need it.
 
@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +41,10 @@ NO_LANGUAGE = "und"
 
 SHARD_WORDS = 1_000_000
 BLOCK_STATES = 1 << 15
-# Blocks for each range: a task unites about half a million states at a time.
-RANGE_BLOCKS = 16
+# Marks for each range: a task unites about half a million states at a time.
+RANGE_MARKS = 16
+# Blocks that a task reads at once; each takes up to a megabyte.
+BLOCKS_READ = 16
 # Sub-groups in which a language's phrases are ranked before the best of all are.
 RANKING_GROUPS = 64
 
@@ -175,33 +178,39 @@ class Shard:
         return coded.dictionary.take(pa.array(order)).to_pylist(), *sum_paths(paths[:at], None, len(order))
 
 
-SHARDS = f"lang string, first binary, n_words long, {AUTOMATON}"
+SHARDS = f"lang string, mark binary, n_words long, {AUTOMATON}"
 
 
 def shard_automata(docs: DataFrame) -> DataFrame:
-    """Blocks of the automata of every task's phrases, with their first phrase and number of words."""
+    """Blocks of the automata of every task's phrases, with their number of words and the phrase marked in them.
 
-    def blocks(shards: dict[str, Shard]) -> Iterator[pa.RecordBatch]:
+    Each automaton has a mark every ``BLOCK_STATES`` states from a random one on. Blocks
+    themselves begin at much the same phrases in every automaton of a language, so borders
+    taken from their ends would leave ranges that grow with the number of automata.
+    """
+
+    def blocks(shards: dict[str, Shard], random: np.random.Generator) -> Iterator[pa.RecordBatch]:
         for lang, shard in shards.items():
             words, paths, counts = shard.phrases()
+            marked = int(random.integers(BLOCK_STATES))
             for at in range(0, len(paths), BLOCK_STATES):
                 part, weights = paths[at:at + BLOCK_STATES], counts[at:at + BLOCK_STATES]
-                first = b" ".join(words[i] for i in part[0] if i >= 0)
+                mark = b" ".join(words[i] for i in part[marked] if i >= 0) if marked < len(part) else None
                 total = int(weights[part[:, 1] < 0].sum())
                 columns = Automaton.of_paths(words, part, weights).columns()
-                yield _record(SHARDS, [lang], [first], [total], *[[c] for c in columns])
+                yield _record(SHARDS, [lang], [mark], [total], *[[c] for c in columns])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, size = defaultdict(Shard), 0
+        shards, size, random = defaultdict(Shard), 0, np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 for _, _, data, offsets in text_slices(texts):
                     size += shards[lang].add(data, offsets)
                     if size >= SHARD_WORDS:
-                        yield from blocks({k: s for k, s in shards.items() if s.lengths})
+                        yield from blocks({k: s for k, s in shards.items() if s.lengths}, random)
                         shards, size = defaultdict(Shard), 0
-        yield from blocks({k: s for k, s in shards.items() if s.lengths})
+        yield from blocks({k: s for k, s in shards.items() if s.lengths}, random)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return texts.mapInArrow(run, SHARDS)
@@ -212,12 +221,13 @@ def _border(lang: str, phrase: bytes) -> tuple:
 
 
 def range_borders(blocks: DataFrame) -> list[tuple]:
-    """First phrases of the ranges: those of every so many blocks in order, and of each partition's first block."""
-    in_order = blocks.select("lang", "first").repartitionByRange("lang", "first").sortWithinPartitions("lang", "first")
+    """First phrases of the ranges: every so many marks in order, and each partition's first."""
+    marks = blocks.select("lang", "mark").filter("mark is not null")
+    in_order = marks.repartitionByRange("lang", "mark").sortWithinPartitions("lang", "mark")
     # The lower 33 bits count the rows of a partition.
     position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    chosen = in_order.withColumn("at", position).filter(F.col("at") % RANGE_BLOCKS == 0)
-    return sorted({_border(r["lang"], bytes(r["first"])) for r in chosen.collect()})
+    chosen = in_order.withColumn("at", position).filter(F.col("at") % RANGE_MARKS == 0)
+    return sorted({_border(r["lang"], bytes(r["mark"])) for r in chosen.collect()})
 
 
 def united_counts(blocks: DataFrame, borders: list[tuple], least: int) -> DataFrame:
@@ -250,7 +260,7 @@ def united_counts(blocks: DataFrame, borders: list[tuple], least: int) -> DataFr
             rows = [_record(cut, [key[0].as_py()], [key[1].as_py()], *[[c] for c in Automaton.of_paths(words, paths[often], weights[often]).columns()])]
         return pa.Table.from_batches(rows, _record(cut, *[[]] * 6).schema)
 
-    return blocks.drop("first", "n_words").mapInArrow(split, cut).groupBy("part", "lang").applyInArrow(add, cut)
+    return blocks.drop("mark", "n_words").mapInArrow(split, cut).groupBy("part", "lang").applyInArrow(add, cut)
 
 
 def frequent_phrases(counts: DataFrame) -> DataFrame:
@@ -316,9 +326,9 @@ def find_collocations(docs: DataFrame, least: int = LEAST_COUNT, contained_perce
     count as ``und``; null and empty texts have no phrases; repeated rows count each time;
     other columns are ignored.
     """
-    blocks = written(shard_automata(docs), "phrase-blocks")
+    blocks = written(shard_automata(docs), "phrase-blocks", BLOCKS_READ)
     borders = range_borders(blocks)
-    counts = written(united_counts(blocks, borders, least), "phrase-counts")
+    counts = written(united_counts(blocks, borders, least), "phrase-counts", BLOCKS_READ)
     phrases = frequent_phrases(counts).filter("instr(phrase, ' ') > 0").withColumnsRenamed({"part": "home", "f": "a"})
     words = F.split("phrase", " ")
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size(words) - 1))).select(
