@@ -184,3 +184,10 @@ def test_sensor_name_applies_from_its_message_on(spark):
     )
     got = {r["event_id"]: r["sensor"] for r in clean.resolve_sensor(msgs, chunk_events=2).collect()}
     assert got == {1: "cn", 3: "s1", 4: "unknown"}
+
+
+def test_copies_are_compared_only_after_records_are_dealt_out(spark):
+    records = clean.dedupe_records(feed(spark, [{"event_id": 1}, {"event_id": 1}, {"event_id": 2}]))
+    assert records.count() == 2
+    reading = records._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in reading
