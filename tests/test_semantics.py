@@ -191,3 +191,12 @@ def test_copies_are_compared_only_after_records_are_dealt_out(spark):
     assert records.count() == 2
     reading = records._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
     assert "Aggregate" not in reading
+
+
+def test_attempts_within_the_gap_are_one_session_point(spark):
+    start = 3601 * 300_000
+    events = [{"event_id": i, "ip": "0.0.0.7", "time": start + t} for i, t in [(5, 10), (4, 10), (6, 3600), (7, 3601), (8, 10801), (9, 14402), (9, 14402)]]
+    acc = clean.dedupe_records(clean.accepted_attempts(feed(spark, events), rules(spark, [])))
+    points = sessions.label_points(sessions.session_points(acc.withColumn("_chunk", sessions.time_chunk("time"))))
+    found = sorted((r["first"] - start, r["last"] - start, r["attempts"], r["session_id"]) for r in points.collect())
+    assert found == [(10, 3600, 3, 4), (3601, 3601, 1, 4), (10801, 10801, 1, 8), (14402, 14402, 1, 9)]

@@ -13,11 +13,10 @@ MICROSECONDS = 1_000_000
 
 def relabel_attempts(attempts: DataFrame, gap: int = sessions.DEFAULT_GAP) -> DataFrame:
     """Attempts with new session ids: dated ones by their silences, each undated one a session of its own."""
-    dated = attempts.filter(F.col("date").isNotNull()).drop("session_id").withColumn("time", F.unix_micros("date"))
-    points = sessions.session_points(dated.select(*sessions.SESSION_KEYS, "time", F.col("id").alias("event_id")))
-    labels = sessions.label_points(points, gap * MICROSECONDS, 86400 * MICROSECONDS).select(*sessions.SESSION_KEYS, "time", "session_id")
+    dated = attempts.filter(F.col("date").isNotNull()).drop("session_id").withColumns({"time": F.unix_micros("date"), "event_id": F.col("id")})
+    labelled = sessions.sessionize_events(dated, gap * MICROSECONDS, 86400 * MICROSECONDS)
     undated = attempts.filter(F.col("date").isNull()).withColumn("session_id", F.col("id"))
-    return dated.join(labels, [*sessions.SESSION_KEYS, "time"]).select(*attempts.columns).unionByName(undated)
+    return labelled.select(*attempts.columns).unionByName(undated)
 
 
 def rebuild_attackers(attempts: DataFrame, stored: DataFrame, blocks: DataFrame, ptr: DataFrame) -> DataFrame:

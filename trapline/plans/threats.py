@@ -12,7 +12,7 @@ from trapline.sources.tables import read_table
 
 def _new_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Attempt rows of the feed, without sessions."""
-    return ingest.attempt_rows(feed.accepted(spark, root, feed.ATTEMPT_FIELDS[1:]))
+    return ingest.attempt_rows(feed.accepted(spark, root, [*feed.ATTEMPT_FIELDS[1:], "date"]))
 
 
 def firewall_blocklist(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def breakin_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_attack_scripts(spark: SparkSession, root: str) -> DataFrame:
-    return intrusions.shared_attack_scripts(feed.sessionized(spark, root, SESSION_GAP, feed.ATTEMPT_FIELDS).attempts)
+    return intrusions.shared_attack_scripts(feed.sessionized(spark, root, SESSION_GAP, feed.TRY_FIELDS).attempts)
 
 
 def emerging_credentials(spark: SparkSession, root: str) -> DataFrame:
