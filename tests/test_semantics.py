@@ -9,6 +9,7 @@ from trapline import schemas
 from trapline.functions import decode_text, fold, id_to_ip, ip_to_id
 from trapline.operators import clean, geo, incremental, reports, sessions
 from trapline.operators.common import scale_to_max
+from trapline.plans import analytics
 
 
 def ts(seconds):
@@ -200,3 +201,12 @@ def test_attempts_within_the_gap_are_one_session_point(spark):
     points = sessions.label_points(sessions.session_points(acc.withColumn("_chunk", sessions.time_chunk("time"))))
     found = sorted((r["first"] - start, r["last"] - start, r["attempts"], r["session_id"]) for r in points.collect())
     assert found == [(10, 3600, 3, 4), (3601, 3601, 1, 4), (10801, 10801, 1, 8), (14402, 14402, 1, 9)]
+
+
+def test_session_lengths_need_no_join(spark, tmp_path):
+    feed(spark, [{"event_id": i, "time": 60 * i} for i in (1, 2, 90)]).write.parquet(f"{tmp_path}/auth_events.parquet")
+    rules(spark, []).write.parquet(f"{tmp_path}/blacklist_rules.parquet")
+    lengths = analytics.session_length_profile(spark, str(tmp_path))
+    assert [tuple(r) for r in lengths.collect()] == [("s1", 2, 1.5, 2, 30.0, 60)]
+    after_reading = lengths._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+    assert "Join" not in after_reading
