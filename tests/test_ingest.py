@@ -71,3 +71,9 @@ def test_known_attackers_widen_and_new_ones_start_at_zero(spark):
     sessions = spark.createDataFrame([(70, 7, ts(40), ts(55), "t", 5), (80, 8, ts(70), ts(70), "t", None), (1, 9, ts(1), ts(2), "t", 1)], schemas.SESSIONS)
     assert spark_rows(incremental.add_attempt_counts(merged, sessions, inserted)) == [
         ("attacker", 5, 1), ("attacker", 7, 5), ("attacker", 8, None), ("attacker", 9, 1), ("session", 1, 1), ("session", 70, 7), ("session", 80, None)]
+
+
+def test_counters_read_the_feed_once(spark, small):
+    counts = ingest.add_attempt_counts(spark, small)
+    assert counts.count()
+    assert not [path for path in counts.inputFiles() if "auth_events" in path]
