@@ -77,3 +77,17 @@ def test_counters_read_the_feed_once(spark, small):
     counts = ingest.add_attempt_counts(spark, small)
     assert counts.count()
     assert not [path for path in counts.inputFiles() if "auth_events" in path]
+
+
+def _staged(spark, folder):
+    return spark_rows(spark.read.parquet(f"{folder}/records").select("event_id", "session_id"))
+
+
+def test_merged_records_are_written_with_their_session(spark, tmp_path):
+    prior = stored_tables(spark, [(1, 1, 10)], [(1, 10, 10, 1)])
+    blocks, ptr = spark.createDataFrame([], schemas.BLOCKS), spark.createDataFrame([], schemas.PTR)
+    times = [(100, 10 + GAP), (100, 10 + GAP), (101, 11 + 2 * GAP), (102, None)]
+    records = feed(spark, [{"event_id": i, "ip": "0.0.0.7", "sensor": "t", "time": time} for i, time in times])
+    folder = ingest.merge_feed(spark, records, rules(spark, []), blocks, ptr, prior, str(tmp_path), "0")
+    assert _staged(spark, folder) == [(100, 1), (101, 101), (102, None)]
+    assert spark_rows(spark.read.parquet(f"{folder}/quarantine").select("event_id", "reject_reason")) == [(102, "missing_field")]
