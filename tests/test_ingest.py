@@ -91,3 +91,10 @@ def test_merged_records_are_written_with_their_session(spark, tmp_path):
     folder = ingest.merge_feed(spark, records, rules(spark, []), blocks, ptr, prior, str(tmp_path), "0")
     assert _staged(spark, folder) == [(100, 1), (101, 101), (102, None)]
     assert spark_rows(spark.read.parquet(f"{folder}/quarantine").select("event_id", "reject_reason")) == [(102, "missing_field")]
+
+
+def test_first_records_are_written_with_their_session(spark, tmp_path):
+    blocks, ptr = spark.createDataFrame([], schemas.BLOCKS), spark.createDataFrame([], schemas.PTR)
+    records = feed(spark, [{"event_id": i, "time": time} for i, time in [(1, GAP), (2, 0), (2, 0), (3, 2 * GAP + 1), (4, None)]])
+    folder = ingest.ingest_feed(spark, records, rules(spark, []), blocks, ptr, str(tmp_path))
+    assert _staged(spark, folder) == [(1, 2), (2, 2), (3, 3), (4, None)]
