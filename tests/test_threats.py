@@ -98,3 +98,9 @@ def test_heatmap_follows_daylight_saving(spark):
     in_utc = reports.local_week_heatmap(attempts, winter + hour, "UTC").groupBy("hour").sum("n")
     assert spark_rows(in_utc) == spark_rows(reports.hour_histogram(attempts, winter + hour).select("hour", "n"))
     assert reports.local_week_heatmap(attempts.limit(0), winter, "UTC").count() == 0
+
+
+def test_scripts_number_the_attempts_once(spark):
+    tries = spark.createDataFrame([], "event_id long, attacker_id long, target string, time long, date timestamp, msg_type int, user string, password string, session_id long")
+    plan = intrusions.shared_attack_scripts(tries)._jdf.queryExecution().analyzed().toString()
+    assert len([line for line in plan.splitlines() if "Window [row_number()" in line]) == 1

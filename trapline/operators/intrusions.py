@@ -58,9 +58,10 @@ def shared_attack_scripts(sessionized: DataFrame, chunk_seconds: int = 86400) ->
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("attacker_id").alias("attackers"), F.count_distinct("target").alias("targets"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.min("session_id").alias("session_id"),
     ).filter("attackers > 1")
-    steps = placed.join(shared.select("session_id"), "session_id", "left_semi").groupBy("session_id").agg(
-        F.sort_array(F.collect_list(F.struct("_place", *CREDENTIALS))).alias("_steps"))
-    return shared.join(steps, "session_id").select(
+    listed = tries.select("session_id", "time", "event_id", *CREDENTIALS).join(shared.drop(*script), "session_id").groupBy(
+        "session_id", "sessions", "attackers", "targets", "first_seen", "last_seen").agg(
+        F.sort_array(F.collect_list(F.struct("time", "event_id", *CREDENTIALS))).alias("_steps"))
+    return listed.select(
         F.col("_steps.user").alias("users"), F.col("_steps.password").alias("passwords"),
         "sessions", "attackers", "targets", "first_seen", "last_seen")
 
