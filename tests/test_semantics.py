@@ -10,6 +10,7 @@ from trapline.functions import decode_text, fold, id_to_ip, ip_to_id
 from trapline.operators import clean, geo, incremental, reports, sessions
 from trapline.operators.common import scale_to_max
 from trapline.plans import analytics
+from trapline.plans import feed as feed_jobs
 
 
 def ts(seconds):
@@ -210,3 +211,9 @@ def test_session_lengths_need_no_join(spark, tmp_path):
     assert [tuple(r) for r in lengths.collect()] == [("s1", 2, 1.5, 2, 30.0, 60)]
     after_reading = lengths._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
     assert "Join" not in after_reading
+
+
+def test_attempts_stay_spread_over_tasks_while_points_are_made(spark, small):
+    """Merged into few partitions by their compressed size, they would outgrow a task's memory."""
+    tasks = feed_jobs.accepted_by_chunk(spark, small).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
